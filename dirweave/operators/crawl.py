@@ -54,7 +54,11 @@ def crawl_pages(fetches: DataFrame) -> DataFrame:
     Columns: request_url, status, final_url, loads, links, iframes, scripts,
     phones_union, phones_tel_first. Pages that do not load carry no parts.
     """
-    latest = latest_responses(fetches)
+    return parse_responses(latest_responses(fetches))
+
+
+def parse_responses(latest: DataFrame) -> DataFrame:
+    """Parse chosen responses (request_url, status, final_url, html, loads) into page parts and phones."""
     body = latest.withColumn("html", F.when(F.col("loads"), F.col("html")))
     parts = document_parts(body, ("request_url", "status", "final_url", "loads"))
     tel = _valid(F.filter("links", lambda h: h.startswith("tel:")))
@@ -126,6 +130,36 @@ def site_and_phone(targets: DataFrame, pages: DataFrame, profile: str) -> DataFr
     return resolved.join(phones, "ord", "left").select("ord", "website", "landing_url", "site", "phone")
 
 
+def site_lookup(websites: DataFrame, pages: DataFrame, profile: str) -> DataFrame:
+    """(website, site, phone) for each distinct trimmed website under a crawl profile.
+
+    Every site is resolved and crawled once however many listings share it,
+    so a chain's website is no hot key in the crawl joins. URL-first crawls
+    send directory websites through the directory hop.
+    """
+    t = (websites.select(clean_value("website", nan_aware=True).alias("website"))
+         .filter(F.col("website").isNotNull()).distinct()
+         .withColumn("ord", F.col("website")))
+    if profile == "origin_first":
+        found = site_and_phone(t, pages, profile).select("ord", "site", "phone")
+    else:
+        direct = t.filter(~F.coalesce(on_directory(F.col("website")), F.lit(False)))
+        found = (site_and_phone(direct, pages, profile).select("ord", "site", "phone")
+                 .unionByName(directory_hop(t, pages)))
+    return found.withColumnRenamed("ord", "website")
+
+
+def sites_for(base: DataFrame, lookup: DataFrame) -> DataFrame:
+    """(ord, site, phone) of each listing with a website, from a site lookup table."""
+    return (crawl_targets(base).join(lookup, "website", "left")
+            .select("ord", "site", "phone"))
+
+
+def found_sites(base: DataFrame, pages: DataFrame, profile: str) -> DataFrame:
+    """(ord, site, phone) for every listing with a website under a crawl profile."""
+    return sites_for(base, site_lookup(base, pages, profile))
+
+
 def _brand_link(h: Column) -> Column:
     """A web link whose host is neither a directory nor a crawl-banned site."""
     return ((h.startswith("http://") | h.startswith("https://"))

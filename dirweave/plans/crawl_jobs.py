@@ -72,19 +72,6 @@ def guess_websites(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cr.guess_websites(listings(spark, data_dir), crawl_pages(spark, data_dir))
 
 
-def found_sites(base: DataFrame, pages: DataFrame, profile: str) -> DataFrame:
-    """(ord, site, phone) for every listing with a website under a crawl profile.
-
-    URL-first crawls send directory websites through the directory hop.
-    """
-    targets = Cr.crawl_targets(base)
-    if profile == "origin_first":
-        return Cr.site_and_phone(targets, pages, profile).select("ord", "site", "phone")
-    direct = targets.filter(~F.coalesce(Cr.on_directory(F.col("website")), F.lit(False)))
-    found = Cr.site_and_phone(direct, pages, profile).select("ord", "site", "phone")
-    return found.unionByName(Cr.directory_hop(targets, pages))
-
-
 def enrich_sites(spark: SparkSession, data_dir: str, profile: str, guess: bool = False,
                  name: str | None = None) -> DataFrame:
     """Listings with websites replaced by their landing address and blank phones filled."""
@@ -97,7 +84,7 @@ def enrich_sites(spark: SparkSession, data_dir: str, profile: str, guess: bool =
         base = (base.join(g, "ord", "left")
                 .withColumn("website", F.coalesce("website", "_guess")))
         guessed = F.col("_guess").isNotNull()
-    enriched = Cr.apply_crawl(base, found_sites(base, pages, profile))
+    enriched = Cr.apply_crawl(base, Cr.found_sites(base, pages, profile))
     if guessed is not None:
         enriched = enriched.withColumn("website_changed", F.col("website_changed") | guessed).drop("_guess")
     out = write_table(enriched.select(*ENRICHED_COLUMNS), spark, name, order_by="ord")
