@@ -38,17 +38,21 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(output_root(spark), *parts)
 
 
-_registered = False
+_shipped: set[str] = set()
 
 
-def ship_html_helper() -> None:
-    """Pickle the HTML helper by value so workers need not have the package installed."""
-    global _registered
-    if _registered:
+def ship_by_value(module) -> None:
+    """Pickle a self-contained module's functions by value, so workers need not install the package."""
+    if module.__name__ in _shipped:
         return
     from pyspark import cloudpickle
 
+    cloudpickle.register_pickle_by_value(module)
+    _shipped.add(module.__name__)
+
+
+def ship_html_helper() -> None:
+    """Ship the HTML reader used inside Arrow batch functions."""
     import dirweave.functions.html as html_mod
 
-    cloudpickle.register_pickle_by_value(html_mod)
-    _registered = True
+    ship_by_value(html_mod)
