@@ -54,7 +54,12 @@ def normalize_records(df: DataFrame, payload: str = "payload", aliases=FEED_ALIA
 
 
 def feed_listings(records: DataFrame, source: str = FEED_SOURCE) -> DataFrame:
-    """Parsed feed rows in listing form, stamped with their source label."""
-    return (normalize_records(records)
-            .filter("parsed")
-            .withColumn("source", F.lit(source)))
+    """Feed rows in listing form, stamped with their source label; ``parsed`` marks JSON objects."""
+    return normalize_records(records).withColumn("source", F.lit(source))
+
+
+def usable_feed_row() -> Column:
+    """A parsed record naming a business and giving a street or a city."""
+    from dirweave.operators.listings import is_valid
+
+    return F.col("parsed") & is_valid()

@@ -32,14 +32,19 @@ def load_listings(df: DataFrame) -> DataFrame:
     return out.withColumn("zip", repair_zip("zip"))
 
 
-def valid_listings(df: DataFrame, rule: str = "name_and_place") -> DataFrame:
-    """Rows naming a business and giving a street or a city (``strict``: name and street)."""
+def is_valid(rule: str = "name_and_place") -> Column:
+    """A listing names a business and gives a street or a city (``strict``: name and street)."""
     has_name = ~is_blank("name")
     if rule == "strict":
-        return df.filter(has_name & ~is_blank("street"))
+        return has_name & ~is_blank("street")
     if rule != "name_and_place":
         raise ValueError(f"unknown rule {rule!r}")
-    return df.filter(has_name & (~is_blank("street") | ~is_blank("city")))
+    return has_name & (~is_blank("street") | ~is_blank("city"))
+
+
+def valid_listings(df: DataFrame, rule: str = "name_and_place") -> DataFrame:
+    """Rows naming a business and giving a street or a city (``strict``: name and street)."""
+    return df.filter(is_valid(rule))
 
 
 def pending_rows(df: DataFrame, stage: str) -> DataFrame:
@@ -57,14 +62,17 @@ def _key_cols(key: Sequence[str]) -> list[Column]:
     return [key_part(c).alias(f"key_{c}") for c in key]
 
 
-def dedupe_first(df: DataFrame, key: Sequence[str], order: str | Sequence[str] = "ord") -> DataFrame:
+def dedupe_first(df: DataFrame, key: Sequence[str], order: str | Sequence[str] = "ord",
+                 where: Column | None = None) -> DataFrame:
     """Keep, per normalised key, the whole row that comes first in ``order``.
 
     Aggregating with ``min_by`` lets each map task keep one row per key before
     the shuffle, so a key holding a large share of rows never lands whole in
-    one task.
+    one task. Rows failing ``where`` never win and claim no key; testing them
+    inside the aggregation keeps costly derived columns from being computed
+    twice, as a filter pushed below their projection would.
     """
-    return _dedupe(df, key, order, F.min_by)
+    return _dedupe(df, key, order, F.min_by, where)
 
 
 def dedupe_last(df: DataFrame, key: Sequence[str], order: str | Sequence[str] = "ord") -> DataFrame:
@@ -72,13 +80,17 @@ def dedupe_last(df: DataFrame, key: Sequence[str], order: str | Sequence[str] =
     return _dedupe(df, key, order, F.max_by)
 
 
-def _dedupe(df: DataFrame, key, order, pick) -> DataFrame:
+def _dedupe(df: DataFrame, key, order, pick, where: Column | None = None) -> DataFrame:
     order = [order] if isinstance(order, str) else list(order)
     cols = df.columns
     rank = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    if where is not None:
+        rank = F.when(where, rank)
     kept = (df.select(*_key_cols(key), F.struct(*cols).alias("_row"), rank.alias("_rank"))
             .groupBy(*[f"key_{c}" for c in key])
             .agg(pick("_row", "_rank").alias("_row")))
+    if where is not None:
+        kept = kept.filter(F.col("_row").isNotNull())
     return kept.select("_row.*")
 
 

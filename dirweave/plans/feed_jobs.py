@@ -9,7 +9,7 @@ from dirweave.config import FEED_SOURCE
 from dirweave.functions.phones import normalize_phone
 from dirweave.functions.urls import canonical_url
 from dirweave.operators import listings as L
-from dirweave.operators.feed import feed_listings, normalize_records
+from dirweave.operators.feed import feed_listings, normalize_records, usable_feed_row
 from dirweave.plans.output import observed, report, write_table
 from dirweave.sources.tables import feed_records
 
@@ -24,8 +24,9 @@ def parse_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_feed(records: DataFrame) -> DataFrame:
     """Valid feed listings, first record (smallest rec_id) per (name, street)."""
-    rows = L.valid_listings(feed_listings(records))
-    return L.dedupe_first(rows.select(*FEED_OUT), ("name", "street"), order="rec_id")
+    rows = feed_listings(records)
+    return L.dedupe_first(rows.select(*FEED_OUT, "parsed"), ("name", "street"), order="rec_id",
+                          where=usable_feed_row()).drop("parsed")
 
 
 def ingest_open_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +38,15 @@ def ingest_open_data(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = normalize_records(records)
     (parsed.filter(~F.col("parsed")).select("rec_id", "batch_no", "received_at", "payload")
      .write.mode("overwrite").parquet(_quarantine_path(spark)))
-    counted, read_obs = observed(parsed, "feed_read", rows_read=F.count(F.lit(1)))
-    good = counted.filter("parsed").withColumn("source", F.lit(FEED_SOURCE))
-    valid, valid_obs = observed(L.valid_listings(good), "feed_valid", rows_valid=F.count(F.lit(1)))
-    kept = L.dedupe_first(valid.select(*FEED_OUT), ("name", "street"), order="rec_id")
+    rows = parsed.withColumn("source", F.lit(FEED_SOURCE))
+    counted, obs = observed(rows, "feed_ingest", rows_read=F.count(F.lit(1)),
+                            rows_valid=F.count_if(usable_feed_row()))
+    kept = L.dedupe_first(counted.select(*FEED_OUT, "parsed"), ("name", "street"), order="rec_id",
+                          where=usable_feed_row()).drop("parsed")
     out = write_table(kept, spark, "base_listings")
     n_kept = out.count()
-    n_valid = valid_obs.get.get("rows_valid", 0)
-    report(spark, "ingest_open_data", {"rows_read": read_obs.get.get("rows_read", 0),
+    n_valid = obs.get.get("rows_valid", 0)
+    report(spark, "ingest_open_data", {"rows_read": obs.get.get("rows_read", 0),
                                        "rows_kept": n_kept,
                                        "duplicates_removed": n_valid - n_kept})
     return out

@@ -7,10 +7,23 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits than that.
+
+    A table stored as one large row group is read by one task; per-row work
+    (JSON and HTML parsing) would then run serially. Large inputs already
+    split into many partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; naming columns lets the scan read only those."""
     df = spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
