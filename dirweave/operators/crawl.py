@@ -20,6 +20,7 @@ from dirweave.functions.text import clean_value, is_blank
 from dirweave.functions.urls import (canonical_url, contains_any, host_matches, resolve_host,
                                      url_authority, url_origin)
 from dirweave.operators.contacts import document_parts
+from dirweave.session import cut_lineage
 
 PROFILES = {
     # order of tries, slash kept on the start URL, site as landed, contact base, paths, phone policy
@@ -110,24 +111,38 @@ def resolve_sites(targets: DataFrame, pages: DataFrame, profile: str) -> DataFra
                            .otherwise(fallback)).drop("final_url")
 
 
-def contact_phones(resolved: DataFrame, pages: DataFrame, profile: str) -> DataFrame:
-    """(ord, phone): the landing page's phone, else the first contact page that loads with one."""
+def _contact_urls(profile: str) -> Column:
     p = PROFILES[profile]
     base = url_origin(F.col("site") if p["base"] == "site" else F.col("start"))
-    urls = F.array(F.col("landing_url"), *[F.concat(base, F.lit(path)) for path in p["paths"]])
+    return F.array(F.col("landing_url"), *[F.concat(base, F.lit(path)) for path in p["paths"]])
+
+
+def _first_phone(hits: DataFrame) -> Column:
+    return F.min_by("phone", F.when(F.col("phone").isNotNull(), F.col("priority")))
+
+
+def contact_phones(resolved: DataFrame, pages: DataFrame, profile: str) -> DataFrame:
+    """(ord, phone): the landing page's phone, else the first contact page that loads with one."""
     cands = (resolved.filter(F.col("landing_url").isNotNull())
-             .select("ord", F.posexplode(urls).alias("priority", "url")))
-    phones = page_phones(pages, p["policy"]).select(F.col("request_url").alias("url"), "phone")
+             .select("ord", F.posexplode(_contact_urls(profile)).alias("priority", "url")))
+    phones = page_phones(pages, PROFILES[profile]["policy"]).select(F.col("request_url").alias("url"), "phone")
     hits = cands.join(phones, "url", "left")
-    return hits.groupBy("ord").agg(F.min_by("phone", F.when(F.col("phone").isNotNull(),
-                                                            F.col("priority"))).alias("phone"))
+    return hits.groupBy("ord").agg(_first_phone(hits).alias("phone"))
 
 
 def site_and_phone(targets: DataFrame, pages: DataFrame, profile: str) -> DataFrame:
-    """(ord, website, landing_url, site, phone) of each target under a profile."""
+    """(ord, website, landing_url, site, phone) of each target under a profile.
+
+    Landing page and contact pages are candidates of one join to the page
+    phones, and one aggregation per target keeps the first phone found.
+    """
     resolved = resolve_sites(targets, pages, profile)
-    phones = contact_phones(resolved, pages, profile)
-    return resolved.join(phones, "ord", "left").select("ord", "website", "landing_url", "site", "phone")
+    urls = F.when(F.col("landing_url").isNotNull(), _contact_urls(profile))
+    cands = resolved.select("ord", "website", "landing_url", "site",
+                            F.posexplode_outer(urls).alias("priority", "url"))
+    phones = page_phones(pages, PROFILES[profile]["policy"]).select(F.col("request_url").alias("url"), "phone")
+    hits = cands.join(phones, "url", "left")
+    return hits.groupBy("ord", "website", "landing_url", "site").agg(_first_phone(hits).alias("phone"))
 
 
 def site_lookup(websites: DataFrame, pages: DataFrame, profile: str) -> DataFrame:
@@ -137,9 +152,9 @@ def site_lookup(websites: DataFrame, pages: DataFrame, profile: str) -> DataFram
     so a chain's website is no hot key in the crawl joins. URL-first crawls
     send directory websites through the directory hop.
     """
-    t = (websites.select(clean_value("website", nan_aware=True).alias("website"))
-         .filter(F.col("website").isNotNull()).distinct()
-         .withColumn("ord", F.col("website")))
+    t = cut_lineage(websites.select(clean_value("website", nan_aware=True).alias("website"))
+                    .filter(F.col("website").isNotNull()).distinct()
+                    .withColumn("ord", F.col("website")), "crawl_sites")
     if profile == "origin_first":
         found = site_and_phone(t, pages, profile).select("ord", "site", "phone")
     else:

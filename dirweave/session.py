@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "dirweave.output.dir"
 
@@ -38,6 +38,20 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(output_root(spark), *parts)
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Materialise ``df`` so later branches reuse it instead of recomputing its lineage.
+
+    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir`` when the
+    session names one, else a written table under the output folder.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = output_path(spark, "_staged", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 _shipped: set[str] = set()
 
 
