@@ -3,8 +3,10 @@
 Distinct URLs are grouped by host so one task owns each host: it reuses one
 connection opener, follows redirects, waits ``pause`` seconds between two
 requests to the same host and gives up after ``timeout`` seconds. A failure
-or a status of 400 or more is a miss. The transport is injectable, so the
-job runs unchanged against a recorded crawl or a test double.
+or a status of 400 or more is a miss; once a host cannot be reached, its
+remaining URLs are recorded as misses without further requests. The
+transport is injectable, so the job runs unchanged against a recorded crawl
+or a test double.
 
 Fetching is a side effect: Spark may rerun a task, so write the result once
 (``write_fetches``) and read the stored table afterwards, and keep
@@ -40,20 +42,37 @@ def http_transport(url: str, timeout: float) -> tuple[int | None, str | None, st
         return e.code, e.geturl(), None
 
 
+def _unreachable(err: Exception) -> bool:
+    """Whether an error means the host itself cannot be reached (name or connection failure)."""
+    import socket
+    import urllib.error
+
+    reason = err.reason if isinstance(err, urllib.error.URLError) else err
+    return isinstance(reason, (socket.gaierror, ConnectionRefusedError, OSError)) and \
+        not isinstance(reason, TimeoutError)
+
+
 def _fetch_partition(transport: Transport, timeout: float, pause: float):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_call: dict[str, float] = {}
+        dead: dict[str, str] = {}
         for frame in frames:
             out = []
             for url, host in zip(frame["url"], frame["host"]):
+                status = final = body = err = None
+                if host in dead:
+                    # the host already failed to connect: record a miss without asking again
+                    out.append((url, None, None, pd.Timestamp.now(tz="UTC"), None, dead[host]))
+                    continue
                 wait = last_call.get(host, 0.0) + pause - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
-                status = final = body = err = None
                 try:
                     status, final, body = transport(url, timeout)
-                except Exception as e:  # a failed request is recorded, not raised
+                except Exception as e:
                     err = f"{type(e).__name__}: {e}"[:500]
+                    if _unreachable(e):
+                        dead[host] = "host unreachable: " + err
                 last_call[host] = time.monotonic()
                 if status is not None and status >= 400:
                     body = None

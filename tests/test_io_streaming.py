@@ -42,9 +42,11 @@ def test_fetch_pages_with_stand_in_transport(spark):
         return 200, url.replace("http://", "https://"), f"<p>{url}</p>"
 
     urls = spark.createDataFrame([("http://a.example/",), ("http://a.example/missing",),
-                                  ("http://down.example/",), ("http://a.example/",)], "url string")
+                                  ("http://down.example/",), ("http://a.example/",),
+                                  ("http://down.example/b",)], "url string")
     got = {r["request_url"]: r for r in fetch_pages(urls, transport, pause=0.0, partitions=2).collect()}
-    assert len(got) == 3
+    assert len(got) == 4
+    assert got["http://down.example/b"]["error"].startswith("host unreachable")
     assert got["http://a.example/"]["status"] == 200
     assert got["http://a.example/"]["final_url"] == "https://a.example/"
     assert got["http://a.example/missing"]["html"] is None
