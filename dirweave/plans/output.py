@@ -20,7 +20,8 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, order_by: str | N
     """
     path = output_path(spark, name)
     if order_by:
-        df = df.sortWithinPartitions(order_by)
+        # a distributed range sort: files hold consecutive, ordered runs of rows
+        df = df.orderBy(order_by)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -118,7 +118,8 @@ def harvest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings of each page's best frame, written as the line-harvest listing table."""
     rows = Hv.harvest_lines(_lines(spark, data_dir))
     out = write_table(rows, spark, "harvest_lines")
-    per_frame = out.groupBy(*FRAME).count()
+    per_frame = write_table(out.groupBy(*FRAME).agg(F.count(F.lit(1)).alias("rows")), spark,
+                            "harvest_lines_rows_per_frame")
     report(spark, "harvest_lines", {"rows": out.count(), "frames": per_frame.count()})
     return out
 

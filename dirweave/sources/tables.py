@@ -20,9 +20,27 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Declared schemas of the stored input tables: reads bind these columns by name and
+# never infer or merge schemas across files.
+SCHEMAS = {
+    "listings": ("ord bigint, name string, street string, city string, state string, zip string, "
+                 "website string, phone string, source string, category string, harvested_at timestamp"),
+    "feed_records": "rec_id bigint, batch_no int, received_at timestamp, payload string",
+    "map_pages": "page_id bigint, frame_no int, url string, captured_at timestamp, html string",
+    "detail_panels": ("panel_id bigint, card_ord bigint, name string, street string, city string, "
+                      "opened_at timestamp, html string"),
+    "search_pages": "search_id bigint, query string, searched_at timestamp, html string",
+    "site_fetches": ("request_url string, status int, final_url string, fetched_at timestamp, "
+                     "html string"),
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; naming columns lets the scan read only those."""
-    df = spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    df = reader.parquet(posixpath.join(data_dir, f"{name}.parquet"))
     return spread(df.select(*columns) if columns else df)
 
 
