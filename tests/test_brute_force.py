@@ -49,6 +49,10 @@ def loose(t):
     return m.group(1).strip(" ,") or None, m.group(2).strip(" ,") or None, "NJ", m.group(4)
 
 
+def is_empty(v):
+    return v is None or not v.strip()
+
+
 def fmt(p):
     d = re.sub(r"[^0-9]", "", p)
     if len(d) == 11 and d.startswith("1"):
@@ -259,3 +263,125 @@ def test_pick_best_site(spark, sf):
                 expect.append((ord_, ok[0] if ok else links[0]))
                 break
     assert spark_rows(search_jobs.pick_best_site(spark, sf), ["ord", "website"]) == sorted(expect)
+
+
+def test_panel_contacts(spark, sf):
+    from dirweave.config import BLOCK_PANEL
+    best = {}
+    for pid, name, street, city, opened, html in rows(sf, "SELECT panel_id, name, street, city, opened_at, html "
+                                                          "FROM read_parquet('" + os.path.join(sf, "detail_panels.parquet") + "')"):
+        doc = Document(html)
+        cand = [i for i, e in enumerate(doc.elements) if e.tag == "div" and (
+            any(w in e.attrs.get("class", "") for w in ("modal", "panel", "drawer", "inner", "content"))
+            or e.attrs.get("role") == "dialog")][:20] or list(range(min(20, len(doc.elements))))
+        kept = [i for i in cand if "Directions" in doc.markup(i) or "Website" in doc.markup(i)]
+        website = next((h for i in kept for h in doc.element_links(i) if usable(h, BLOCK_PANEL)), None)
+        phone = None
+        for i in kept:
+            tels = [fmt(h) for h in doc.element_links(i) if h.lower().startswith("tel:")]
+            tels = [p for p in tels if p]
+            texts = [fmt(m.group(0)) for m in re.finditer(PHONE_PATTERN, " ".join(doc.element_lines(i)))]
+            texts = [p for p in texts if p]
+            if tels or texts:
+                phone = (tels or texts)[0]
+                break
+        if (is_empty(name) and is_empty(street)) or (website is None and phone is None):
+            continue
+        key = tuple((v or "").strip().lower() for v in (name, street, city))
+        if key not in best or (opened, pid) > best[key][0]:
+            best[key] = ((opened, pid), website, phone, pid)
+    expect = sorted(k + (w, p, pid) for k, (_, w, p, pid) in best.items())
+    cols = ["key_name", "key_street", "key_city", "website", "phone", "panel_id"]
+    from dirweave.plans import contact_jobs
+    assert spark_rows(contact_jobs.panel_contacts(spark, sf), cols) == expect
+
+
+STRICT = re.compile(r"^\s*([\w.\-#&' ]+\d[\w.\-#&' ]*),\s*([A-Za-z.\- &'()]+),\s*(NJ)\s*(\d{5})?\s*$")
+
+
+def test_harvest_finder(spark, sf):
+    from dirweave.config import BLOCK_TEXT
+    per_page = {}
+    for (pid, fno), (url, doc) in sorted(frames(sf).items()):
+        lines = doc.lines
+        links = list(dict.fromkeys(h for h in (urljoin(url, x) for x in doc.links)
+                                   if h.startswith("http") and not any(b in h for b in BLOCK_TEXT)))
+        found, seen = [], set()
+        for pos, text in enumerate(lines):
+            m = STRICT.match(text)
+            if not m:
+                continue
+            name = next((lines[p] for p in (pos - 1, pos - 2, pos - 3)
+                         if p >= 0 and not STRICT.match(lines[p])), None)
+            tokens = [t for t in (name or "").lower().split() if len(t) > 3]
+            website = next((h for h in links if any(t in h.lower() for t in tokens)), links[0] if links else None)
+            name = name or ""
+            key = (name.strip().lower(), m.group(1).strip().lower())
+            if key in seen:
+                continue
+            seen.add(key)
+            found.append((pid, fno, pos, name, m.group(1).strip(), m.group(2).strip(), "NJ", m.group(4),
+                          website, url))
+        per_page.setdefault(pid, {})[fno] = found
+    expect = []
+    for pid, fr in per_page.items():
+        top = fr.get(0, [])
+        chosen = top if len(top) >= 10 else [r for f in sorted(fr) for r in fr[f]]
+        seen = set()
+        for r in sorted(chosen, key=lambda r: (r[1], r[2])):
+            if not r[3].strip() or not r[4].strip():
+                continue
+            key = (r[3].strip().lower(), r[4].strip().lower())
+            if key not in seen:
+                seen.add(key)
+                expect.append(r)
+    cols = ["page_id", "frame_no", "pos", "name", "street", "city", "state", "zip", "website", "source"]
+    assert spark_rows(page_jobs.harvest_finder(spark, sf), cols) == sorted(expect)
+
+
+def test_best_frame(spark, sf):
+    counts = {}
+    for (pid, fno), (url, doc) in frames(sf).items():
+        lines, seen = doc.lines, set()
+        for pos, text in enumerate(lines):
+            if not is_addr(text):
+                continue
+            name = next((p for p in reversed(lines[:pos]) if len(p.strip()) > 2 and "dispensary" not in p.lower()), None)
+            street, city, _, _ = loose(text)
+            if name and (street or city):
+                seen.add((name.strip().lower(), (street or "").strip().lower()))
+        counts.setdefault(pid, []).append((len(seen), fno))
+    expect = sorted((pid, max(v)[1], max(v)[0]) for pid, v in counts.items())
+    assert spark_rows(page_jobs.best_frame(spark, sf), ["page_id", "frame_no", "n"]) == expect
+
+
+def test_enrich_sites_origin_first(spark, sf):
+    pages_tf = latest_pages(sf)
+    union = {}
+    for url, (final, _, doc) in pages_tf.items():
+        tels = [p for p in (fmt(h) for h in doc.links if h.startswith("tel:")) if p]
+        text = [p for p in (fmt(m.group(0)) for m in re.finditer(PHONE_PATTERN, " ".join(doc.lines))) if p]
+        union[url] = (final, list(dict.fromkeys(tels + text)))
+    from dirweave.config import CONTACT_PATHS_ORIGIN_FIRST
+    expect = []
+    for ord_, website, phone in rows(sf, "SELECT ord, website, phone FROM listings"):
+        w = website.strip() if website and website.strip() and website.strip().lower() not in ("nan", "none") else None
+        p = phone if phone and phone.strip() and phone.strip().lower() not in ("nan", "none") else None
+        if w is None:
+            expect.append((ord_, None, p, False, False))
+            continue
+        start = canonical(w, strip=False)
+        site, found = w, None
+        for cand in (origin(start), start):
+            if cand in union:
+                site = union[cand][0]
+                for u in [cand] + [origin(site) + x for x in CONTACT_PATHS_ORIGIN_FIRST]:
+                    if u in union and union[u][1]:
+                        found = union[u][1][0]
+                        break
+                break
+        changed = bool(site) and site != w
+        filled = p is None and found is not None
+        expect.append((ord_, site if changed else website, found if filled else p, changed, filled))
+    got = crawl_jobs.enrich_sites_origin_first(spark, sf)
+    assert spark_rows(got, ["ord", "website", "phone", "website_changed", "phone_filled"]) == sorted(expect)
