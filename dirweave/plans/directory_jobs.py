@@ -18,7 +18,7 @@ from dirweave.operators import upsert as U
 from dirweave.operators.ordering import number_rows
 from dirweave.plans.feed_jobs import clean_feed
 from dirweave.plans.output import report, write_table
-from dirweave.session import output_path
+from dirweave.session import cut_lineage, output_path
 from dirweave.sources.csv_io import write_listings_csv
 from dirweave.sources.fetch import fetch_pages as fetch
 from dirweave.sources.tables import (detail_panels, feed_records, listings, map_pages,
@@ -43,10 +43,6 @@ def upsert_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTOR
     return U.read_directory(spark, path)
 
 
-def _cards_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.cards_with_category(P.frame_outlines(map_pages(spark, data_dir)))
-
-
 def build_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY_BUCKETS) -> DataFrame:
     """The whole directory end to end.
 
@@ -60,7 +56,9 @@ def build_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY
     """
     base = L.clean_listings(listings(spark, data_dir))
     max_ord = base.agg(F.max("ord")).first()[0] or 0
-    cards = _cards_with_category(spark, data_dir)
+    # pages are parsed once and the outline is shared by the harvest and the contact merge
+    outlines = cut_lineage(P.frame_outlines(map_pages(spark, data_dir)), "build_outlines")
+    cards = P.cards_with_category(outlines)
     harvested = (Hv.card_listings(cards.drop("category"))
                  .join(cards.select("page_id", "frame_no", "pos", "category"),
                        ["page_id", "frame_no", "pos"], "left"))
@@ -78,7 +76,7 @@ def build_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY
     directory = U.read_directory(spark, path)
 
     card_contacts = Hv.latest_per_key(Hv.card_contact_rows(
-        P.extract_cards(P.frame_outlines(map_pages(spark, data_dir))), "loose", normalize=True))
+        P.extract_cards(outlines), "loose", normalize=True))
     filled = C.fill_missing(directory, card_contacts.select(*C.KEY, "website", "phone"))
     filled = C.fill_missing(filled.drop("website_filled", "phone_filled"),
                             C.panel_contacts(detail_panels(spark, data_dir)))

@@ -39,15 +39,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` so later branches reuse it instead of recomputing its lineage.
+    """Materialise ``df`` as Parquet so later branches reuse it instead of recomputing it.
 
-    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir`` when the
-    session names one, else a written table under the output folder.
+    The table goes to the shared ``spark.checkpoint.dir`` when the session names
+    one, else under the output folder. Parquet is columnar and compressed, so
+    this is cheaper than an RDD checkpoint of serialised rows.
     """
     spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = output_path(spark, "_staged", name)
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = posixpath.join(ckpt, "dirweave-staged") if ckpt else output_path(spark, "_staged")
+    path = posixpath.join(root, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
