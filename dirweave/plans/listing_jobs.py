@@ -144,3 +144,19 @@ def export_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     df = listings(spark, data_dir).select("ord", *LISTING_COLUMNS)
     write_listings_csv(df, output_path(spark, "listings_export"))
     return df
+
+
+def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing source: rows, distinct businesses, and rows with a website or a valid phone.
+
+    A curation report: which harvest or feed contributes how much, and how
+    complete its contact details are. Blank-like values count as missing; a
+    phone counts when it formats as ten digits.
+    """
+    df = L.clean_listings(listings(spark, data_dir))
+    key = F.concat_ws("|", key_part("name"), key_part("street"), key_part("city"))
+    return (df.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.countDistinct(key).alias("businesses"),
+                 F.count("website").alias("with_website"),
+                 F.count(normalize_phone("phone")).alias("with_phone")))

@@ -151,3 +151,8 @@ SEARCH_QUERIES_SQL = (
     f"WHERE NOT {blank('name')} AND {blank('website', True)}")
 
 EXPORT_LISTINGS_SQL = "SELECT ord, name, street, city, state, zip, website, phone, source FROM listings"
+
+SOURCE_COVERAGE_SQL = (
+    f"SELECT source, count(*) AS listings, "
+    f"count(DISTINCT {key('name')} || '|' || {key('street')} || '|' || {key('city')}) AS businesses, "
+    f"count(website) AS with_website, count({fmt_phone('phone')}) AS with_phone FROM {CLEANED} GROUP BY source")
