@@ -145,6 +145,18 @@ def site_and_phone(targets: DataFrame, pages: DataFrame, profile: str) -> DataFr
     return hits.groupBy("ord", "website", "landing_url", "site").agg(_first_phone(hits).alias("phone"))
 
 
+def per_site(targets: DataFrame, fn, name: str) -> DataFrame:
+    """Apply ``fn`` once per distinct website of ``targets`` and join its rows back by website.
+
+    ``fn`` takes and returns frames keyed by ``ord``; here each website stands
+    in as its own key, so a site shared by many listings is crawled once and
+    never becomes a hot key in the crawl joins.
+    """
+    sites = cut_lineage(targets.select("website").distinct().withColumn("ord", F.col("website")), name)
+    found = fn(sites).drop("website").withColumnRenamed("ord", "website")
+    return targets.join(found, "website", "left")
+
+
 def site_lookup(websites: DataFrame, pages: DataFrame, profile: str) -> DataFrame:
     """(website, site, phone) for each distinct trimmed website under a crawl profile.
 
@@ -210,16 +222,21 @@ def directory_hop(targets: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def guess_websites(listings: DataFrame, pages: DataFrame, suffixes=GUESS_SUFFIXES) -> DataFrame:
-    """(ord, website): the first ``https://{slug}{suffix}`` that responds for named rows without a website."""
+    """(ord, website): the first ``https://{slug}{suffix}`` that responds for named rows without a website.
+
+    Guesses are tried once per distinct slug, then joined back to the listings.
+    """
     slug = F.regexp_replace(F.lower(F.col("name")), "[^a-z0-9]", "")
     rows = (listings.filter(~is_blank("name") & is_blank("website", nan_aware=True))
             .select("ord", slug.alias("slug")).filter(F.length("slug") >= 4))
-    cands = rows.select("ord", F.posexplode(F.array(*[
+    slugs = rows.select("slug").distinct()
+    cands = slugs.select("slug", F.posexplode(F.array(*[
         F.concat(F.lit("https://"), F.col("slug"), F.lit(s)) for s in suffixes])).alias("priority", "url"))
     responds = (pages.filter(F.col("status").isNotNull() & (F.col("status") < 400))
                 .select(F.col("request_url").alias("url")))
-    return (cands.join(responds, "url", "left_semi")
-            .groupBy("ord").agg(F.min_by("url", "priority").alias("website")))
+    best = (cands.join(responds, "url", "left_semi")
+            .groupBy("slug").agg(F.min_by("url", "priority").alias("website")))
+    return rows.join(best, "slug").select("ord", "website")
 
 
 def apply_crawl(listings: DataFrame, found: DataFrame) -> DataFrame:
@@ -260,13 +277,15 @@ def platform_label(host: Column, signatures=PLATFORM_SIGNATURES) -> Column:
 
 def detect_platforms(targets: DataFrame, pages: DataFrame) -> DataFrame:
     """(ord, platform) from the website's host, else the hosts its landing page embeds or links."""
-    resolved = resolve_sites(targets, pages, "url_first")
-    host = F.lower(url_authority(canonical_url(F.col("website"))))
-    parts = pages.select(F.col("request_url").alias("landing_url"), "iframes", "scripts", "links")
-    j = resolved.join(parts, "landing_url", "left")
-    lhost = F.lower(url_authority(F.col("landing_url")))
-    refs = F.concat(F.coalesce("iframes", F.array()), F.coalesce("scripts", F.array()),
-                    F.coalesce("links", F.array()))
-    hosts = F.concat(F.array(host), F.transform(refs, lambda r: resolve_host(r, lhost)))
-    labels = F.filter(F.transform(hosts, lambda h: platform_label(h)), lambda x: x.isNotNull())
-    return j.select("ord", F.get(labels, 0).alias("platform"))
+    def label(sites: DataFrame) -> DataFrame:
+        resolved = resolve_sites(sites, pages, "url_first")
+        host = F.lower(url_authority(canonical_url(F.col("website"))))
+        parts = pages.select(F.col("request_url").alias("landing_url"), "iframes", "scripts", "links")
+        j = resolved.join(parts, "landing_url", "left")
+        lhost = F.lower(url_authority(F.col("landing_url")))
+        refs = F.concat(F.coalesce("iframes", F.array()), F.coalesce("scripts", F.array()),
+                        F.coalesce("links", F.array()))
+        hosts = F.concat(F.array(host), F.transform(refs, lambda r: resolve_host(r, lhost)))
+        labels = F.filter(F.transform(hosts, lambda h: platform_label(h)), lambda x: x.isNotNull())
+        return j.select("ord", "website", F.get(labels, 0).alias("platform"))
+    return per_site(targets, label, "platform_sites").select("ord", "platform")

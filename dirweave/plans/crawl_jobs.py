@@ -34,22 +34,32 @@ def page_phones_tel_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cr.page_phones(crawl_pages(spark, data_dir), "tel_first")
 
 
+def _resolve(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
+    pages = crawl_pages(spark, data_dir, store=True)
+    return Cr.per_site(_targets(spark, data_dir),
+                       lambda sites: Cr.resolve_sites(sites, pages, profile), f"resolve_{profile}")
+
+
 def resolve_sites_origin_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing page of each listing website, origin tried before the full URL."""
-    return Cr.resolve_sites(_targets(spark, data_dir), crawl_pages(spark, data_dir), "origin_first").select(
-        "ord", "landing_url", "site")
+    return _resolve(spark, data_dir, "origin_first").select("ord", "landing_url", "site")
 
 
 def resolve_sites_url_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing page of each listing website, canonical URL tried before its origin."""
-    return Cr.resolve_sites(_targets(spark, data_dir), crawl_pages(spark, data_dir), "url_first").select(
-        "ord", "landing_url", "site")
+    return _resolve(spark, data_dir, "url_first").select("ord", "landing_url", "site")
 
 
 def _first_contact_phone(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
     pages = crawl_pages(spark, data_dir, store=True)
-    resolved = Cr.resolve_sites(_targets(spark, data_dir), pages, profile)
-    return Cr.contact_phones(resolved, pages, profile)
+
+    def phones(sites: DataFrame) -> DataFrame:
+        resolved = Cr.resolve_sites(sites, pages, profile)
+        return resolved.select("ord", "website", "landing_url").join(
+            Cr.contact_phones(resolved, pages, profile), "ord", "left")
+
+    found = Cr.per_site(_targets(spark, data_dir), phones, f"contact_{profile}")
+    return found.filter(F.col("landing_url").isNotNull()).select("ord", "phone")
 
 
 def first_contact_phone_origin_first(spark: SparkSession, data_dir: str) -> DataFrame:

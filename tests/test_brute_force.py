@@ -385,3 +385,63 @@ def test_enrich_sites_origin_first(spark, sf):
         expect.append((ord_, site if changed else website, found if filled else p, changed, filled))
     got = crawl_jobs.enrich_sites_origin_first(spark, sf)
     assert spark_rows(got, ["ord", "website", "phone", "website_changed", "phone_filled"]) == sorted(expect)
+
+
+def listing_websites(sf):
+    out = []
+    for ord_, website in rows(sf, "SELECT ord, website FROM listings"):
+        if website and website.strip() and website.strip().lower() not in ("nan", "none"):
+            out.append((ord_, website.strip()))
+    return out
+
+
+def test_url_first_resolution_phones_and_platforms(spark, sf):
+    from dirweave.config import PLATFORM_SIGNATURES
+    pages = latest_pages(sf)
+    resolved, phones, platforms = [], [], []
+    for ord_, w in listing_websites(sf):
+        start = canonical(w)
+        landing = next((c for c in (start, origin(start)) if c in pages), None)
+        site = canonical(pages[landing][0]) if landing else start
+        resolved.append((ord_, landing, site))
+        if landing:
+            phone = next((pages[u][1][0] for u in [landing] + [origin(start) + p for p in CONTACT_PATHS_URL_FIRST]
+                          if u in pages and pages[u][1]), None)
+            phones.append((ord_, phone))
+        hosts = [host(start)]
+        if landing:
+            doc = pages[landing][2]
+            for ref in doc.iframes + doc.scripts + doc.links:
+                hosts.append(host(urljoin(landing, ref)) if "://" in urljoin(landing, ref) else None)
+        label = None
+        for h in hosts:
+            if h is None:
+                continue
+            label = next((lab for sig, lab in PLATFORM_SIGNATURES if h == sig or h.endswith("." + sig)), None)
+            if label:
+                break
+        platforms.append((ord_, label))
+    assert spark_rows(crawl_jobs.resolve_sites_url_first(spark, sf), ["ord", "landing_url", "site"]) == sorted(resolved)
+    assert spark_rows(crawl_jobs.first_contact_phone_url_first(spark, sf), ["ord", "phone"]) == sorted(phones)
+    assert spark_rows(crawl_jobs.detect_platforms(spark, sf), ["ord", "platform"]) == \
+        sorted(platforms, key=lambda r: (r[0], r[1] or ""))
+
+
+def test_guess_websites(spark, sf):
+    latest = {}
+    for u, st, at, html in rows(sf, "SELECT request_url, status, fetched_at, html FROM site_fetches"):
+        k = (at, html is not None, html or "")
+        if u not in latest or k > latest[u][0]:
+            latest[u] = (k, st)
+    responds = {u for u, (_, st) in latest.items() if st is not None and st < 400}
+    expect = []
+    for ord_, name, website in rows(sf, "SELECT ord, name, website FROM listings"):
+        if is_empty(name) or not (is_empty(website) or website.strip().lower() in ("nan", "none")):
+            continue
+        slug = re.sub(r"[^a-z0-9]", "", name.lower())
+        if len(slug) < 4:
+            continue
+        hit = next((u for u in (f"https://{slug}.com", f"https://{slug}.org", f"https://{slug}.net") if u in responds), None)
+        if hit:
+            expect.append((ord_, hit))
+    assert spark_rows(crawl_jobs.guess_websites(spark, sf), ["ord", "website"]) == sorted(expect)
