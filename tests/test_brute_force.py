@@ -445,3 +445,50 @@ def test_guess_websites(spark, sf):
         if hit:
             expect.append((ord_, hit))
     assert spark_rows(crawl_jobs.guess_websites(spark, sf), ["ord", "website"]) == sorted(expect)
+
+
+def test_card_contacts(spark, sf):
+    latest = {}
+    for (pid, fno), (url, doc) in frames(sf).items():
+        for c in doc.cards():
+            el = doc.elements[c]
+            lines = doc.lines[el.line_start:el.line_end]
+            if not lines:
+                continue
+            hrefs = [urljoin(url, h) for h in doc.links[el.link_start:el.link_end]]
+            name = next((x for x in lines if x.lower() not in BUTTON_LABELS), None)
+            addr = next((x for x in lines if is_addr(x)), None)
+            if name is None or addr is None:
+                continue
+            parts = [p.strip() for p in addr.split(",")]
+            street, city = (parts[0], parts[-2]) if len(parts) >= 2 else (None, None)
+            website = next((h for h in hrefs if usable(h, BLOCK_CARD)), None)
+            tels = [h for h in hrefs if h.lower().startswith("tel:")]
+            if tels:
+                phone = re.sub(r"[^0-9+]", "", tels[-1])
+            else:
+                m = re.search(PHONE_PATTERN, " ".join(lines))
+                phone = m.group(0) if m else None
+            key = tuple((v or "").strip().lower() for v in (name, street, city))
+            pos_key = (pid, fno, el.line_start)
+            if key not in latest or pos_key > latest[key][0]:
+                latest[key] = (pos_key, (name, street, city, website, phone))
+    expect = sorted(k + v for k, (_, v) in latest.items())
+    cols = ["key_name", "key_street", "key_city", "name", "street", "city", "website", "phone"]
+    assert spark_rows(page_jobs.card_contacts(spark, sf), cols) == expect
+
+
+def test_text_phones_both_modes(spark, sf):
+    from dirweave.plans import contact_jobs
+    plain, bounded = [], []
+    bound_re = re.compile(r"(?<!\d)(?:" + PHONE_PATTERN + r")(?!\d)")
+    for pid, html in rows(sf, "SELECT panel_id, html FROM read_parquet('"
+                          + os.path.join(sf, "detail_panels.parquet") + "')"):
+        text = " ".join(Document(html).lines)
+        for out, rx in ((plain, re.compile(PHONE_PATTERN)), (bounded, bound_re)):
+            found = [fmt(m.group(0)) for m in rx.finditer(text)]
+            out.append((pid, tuple(dict.fromkeys(p for p in found if p))))
+    got = sorted((r["panel_id"], tuple(r["phones"])) for r in contact_jobs.text_phones(spark, sf).collect())
+    assert got == sorted(plain)
+    got = sorted((r["panel_id"], tuple(r["phones"])) for r in contact_jobs.text_phones_bounded(spark, sf).collect())
+    assert got == sorted(bounded)
