@@ -109,3 +109,21 @@ def test_queue_processes_bounded_batches(spark):
     assert len(batches) == 3 and max(r["count"] for r in batches) <= 25
     again = St.incremental_site_enrich(spark, listings, pages, root, rows_per_batch=25)
     assert again.count() == 57
+
+
+def test_open_data_export_from_json_or_csv(spark):
+    from dirweave.sources.feed import read_open_data
+    from dirweave.operators.feed import normalize_records
+    folder = tempfile.mkdtemp(prefix="export-")
+    # a made-up export in two landed forms
+    with open(os.path.join(folder, "rows.json"), "w", encoding="utf-8") as fh:
+        json.dump([{"Business_Name": "Shop A", "Address": "1 Main St", "zip": 7001},
+                   {"name": "Shop B", "location": {"address": "2 Oak St", "city": "Camden"}}], fh)
+    with open(os.path.join(folder, "rows.csv"), "w", encoding="utf-8") as fh:
+        fh.write('dispensary_name,street_address,zipcode\n"Shop, C",3 Elm St,07002\n')
+    got = normalize_records(read_open_data(spark, json_path=os.path.join(folder, "rows.json")))
+    rows = sorted((r["name"], r["street"], r["city"], r["zip"]) for r in got.collect())
+    assert rows == [("Shop A", "1 Main St", None, "7001"), ("Shop B", "2 Oak St", "Camden", None)]
+    got = normalize_records(read_open_data(spark, json_path=os.path.join(folder, "missing.json"),
+                                           csv_path=os.path.join(folder, "rows.csv")))
+    assert [(r["name"], r["street"], r["zip"]) for r in got.collect()] == [("Shop, C", "3 Elm St", "07002")]
