@@ -127,3 +127,34 @@ def test_open_data_export_from_json_or_csv(spark):
     got = normalize_records(read_open_data(spark, json_path=os.path.join(folder, "missing.json"),
                                            csv_path=os.path.join(folder, "rows.csv")))
     assert [(r["name"], r["street"], r["zip"]) for r in got.collect()] == [("Shop, C", "3 Elm St", "07002")]
+
+
+def test_website_search_resumes_from_saved_output(spark):
+    from dirweave.streaming.jobs import resumable_website_search
+    t = datetime.datetime(2025, 1, 1)
+    listings = spark.createDataFrame([
+        (1, "Shop A", "1 Main St", "Trenton", None), (2, "Shop B", "2 Oak St", "Camden", None),
+        (3, "Shop C", "3 Elm St", "Ewing", None), (4, "Shop D", "4 Pine St", "Ewing", "https://d.example"),
+    ], "ord long, name string, street string, city string, website string")
+    for c in ("state", "zip", "phone", "source", "category"):
+        listings = listings.withColumn(c, F.lit(None).cast("string"))
+    results = spark.createDataFrame([
+        ("Shop A Trenton NJ dispensary", ["https://a.example"]),
+        ("Shop B Camden NJ dispensary", ["https://b.example"]),
+        ("Shop C Ewing NJ dispensary", ["https://c.example"]),
+    ], "query string, links array<string>")
+    root = tempfile.mkdtemp(prefix="resume-")
+    # an earlier run saved Shop A with a website and Shop B with none, then stopped
+    spark.createDataFrame([(1, "shop a", "1 main st", "trenton", "https://saved-a.example"),
+                           (2, "shop b", "2 oak st", "camden", None)],
+                          "ord long, key_name string, key_street string, key_city string, website string") \
+        .write.parquet(os.path.join(root, "runs", "0", "progress", "batch=0"))
+    os.makedirs(os.path.join(root, "runs", "0", "_DONE"))
+    out = {r["ord"]: r["website"] for r in resumable_website_search(spark, listings, results, root).collect()}
+    assert out == {1: "https://saved-a.example", 2: None, 3: "https://c.example", 4: "https://d.example"}
+    fresh = tempfile.mkdtemp(prefix="fresh-")
+    out = {r["ord"]: r["website"] for r in resumable_website_search(spark, listings, results, fresh,
+                                                                   rows_per_batch=1).collect()}
+    assert out == {1: "https://a.example", 2: "https://b.example", 3: "https://c.example", 4: "https://d.example"}
+    assert len([d for d in os.listdir(os.path.join(fresh, "runs", "0", "progress"))
+                if d.startswith("batch=")]) >= 3
