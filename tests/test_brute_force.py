@@ -492,3 +492,44 @@ def test_text_phones_both_modes(spark, sf):
     assert got == sorted(plain)
     got = sorted((r["panel_id"], tuple(r["phones"])) for r in contact_jobs.text_phones_bounded(spark, sf).collect())
     assert got == sorted(bounded)
+
+
+def test_harvest_medical_lines(spark, sf):
+    per_page = {}
+    for (pid, fno), (url, doc) in frames(sf).items():
+        lines, seen, kept = doc.lines, set(), []
+        cands = [h for h in (urljoin(url, x) for x in doc.links)
+                 if h.startswith("http") and not any(b in h.lower() for b in BLOCK_IFRAME)]
+        category = None
+        cat_at = {}
+        for pos, text in enumerate(lines):
+            cat_at[pos] = category
+            for c, labels in CATEGORY_LABELS.items():
+                if text.strip().lower() in labels:
+                    category = c
+        for pos, text in enumerate(lines):
+            if not is_addr(text):
+                continue
+            name = next((p for p in reversed(lines[:pos]) if len(p.strip()) > 2 and "dispensary" not in p.lower()), None)
+            context = " ".join(lines[max(0, pos - 3):pos + 4]).lower()
+            website = None
+            for h in cands:
+                dom = re.sub(r"^www\.", "", re.sub(r"^https?://", "", h.lower())).split("/")[0]
+                if dom and dom in context:
+                    website = h
+                    break
+            street, city, state, zip_ = loose(text)
+            if not name or not (street or city):
+                continue
+            key = (name.strip().lower(), (street or "").strip().lower())
+            if key in seen:
+                continue
+            seen.add(key)
+            kept.append((pid, fno, pos, name, street, city, state, zip_, website, url, cat_at[pos]))
+        per_page.setdefault(pid, []).append((len(kept), fno, kept))
+    expect = []
+    for pid, fr in per_page.items():
+        n, fno, kept = max(fr, key=lambda x: (x[0], x[1]))
+        expect.extend(r for r in kept if r[-1] == "M")
+    cols = ["page_id", "frame_no", "pos", "name", "street", "city", "state", "zip", "website", "source", "category"]
+    assert spark_rows(page_jobs.harvest_medical_lines(spark, sf), cols) == sorted(expect)
