@@ -37,9 +37,10 @@ def latest_responses(fetches: DataFrame) -> DataFrame:
     ``loads`` is true for a non-null status below 400 with a body. Partial
     aggregation keeps one response per URL in each map task before the shuffle.
     """
-    resp = F.struct("status", "final_url", "html")
-    order = F.struct("fetched_at", "html")
-    latest = (fetches.groupBy("request_url").agg(F.max_by(resp, order).alias("r"))
+    # one struct ordered by (fetched_at, html): the latest response, ties to the greatest body
+    # with null lowest; each group's buffer holds a single copy of the body
+    latest = (fetches.groupBy("request_url")
+              .agg(F.max(F.struct("fetched_at", "html", "status", "final_url")).alias("r"))
               .select("request_url", "r.status", "r.final_url", "r.html"))
     return latest.withColumn("loads", F.col("status").isNotNull() & (F.col("status") < 400)
                              & F.col("html").isNotNull())
