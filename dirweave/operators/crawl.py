@@ -240,14 +240,8 @@ def guess_websites(listings: DataFrame, pages: DataFrame, suffixes=GUESS_SUFFIXE
     return rows.join(best, "slug").select("ord", "website")
 
 
-def apply_crawl(listings: DataFrame, found: DataFrame) -> DataFrame:
-    """Overwrite websites that resolved elsewhere and fill blank phones; flag both changes.
-
-    ``found`` holds (ord, site, phone); ``listings`` must be cleaned already.
-    """
-    f = found.select("ord", F.col("site").alias("_site"), F.col("phone").alias("_phone"))
+def _apply(j: DataFrame) -> DataFrame:
     trimmed = clean_value("website", nan_aware=True)
-    j = listings.join(f, "ord", "left")
     changed = F.col("_site").isNotNull() & (F.col("_site") != "") & (
         trimmed.isNull() | (F.col("_site") != trimmed))
     filled = F.col("phone").isNull() & F.col("_phone").isNotNull()
@@ -260,6 +254,23 @@ def apply_crawl(listings: DataFrame, found: DataFrame) -> DataFrame:
             .drop("_site", "_phone"))
 
 
+def apply_crawl(listings: DataFrame, found: DataFrame) -> DataFrame:
+    """Overwrite websites that resolved elsewhere and fill blank phones; flag both changes.
+
+    ``found`` holds (ord, site, phone); ``listings`` must be cleaned already.
+    """
+    f = found.select("ord", F.col("site").alias("_site"), F.col("phone").alias("_phone"))
+    return _apply(listings.join(f, "ord", "left"))
+
+
+def apply_site_lookup(listings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``apply_crawl`` straight from a (website, site, phone) lookup: one join on the trimmed website."""
+    f = lookup.select(F.col("website").alias("_w"), F.col("site").alias("_site"),
+                      F.col("phone").alias("_phone"))
+    keyed = listings.withColumn("_w", clean_value("website", nan_aware=True))
+    return _apply(keyed.join(f, "_w", "left").drop("_w"))
+
+
 def enrichment_stats(enriched: DataFrame) -> DataFrame:
     """One row of run counters: rows, websites changed, phones filled, rows changed."""
     return enriched.agg(

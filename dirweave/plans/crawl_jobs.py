@@ -94,7 +94,7 @@ def enrich_sites(spark: SparkSession, data_dir: str, profile: str, guess: bool =
         base = (base.join(g, "ord", "left")
                 .withColumn("website", F.coalesce("website", "_guess")))
         guessed = F.col("_guess").isNotNull()
-    enriched = Cr.apply_crawl(base, Cr.found_sites(base, pages, profile))
+    enriched = Cr.apply_site_lookup(base, Cr.site_lookup(base, pages, profile))
     if guessed is not None:
         enriched = enriched.withColumn("website_changed", F.col("website_changed") | guessed).drop("_guess")
     out = write_table(enriched.select(*ENRICHED_COLUMNS), spark, name, order_by="ord")

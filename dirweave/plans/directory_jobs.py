@@ -95,7 +95,7 @@ def build_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY
                            "build_directory/searched")
 
     pages = write_table(Cr.crawl_pages(site_fetches(spark, data_dir)), spark, "build_directory/crawl")
-    enriched = Cr.apply_crawl(searched, Cr.found_sites(searched, pages, "url_first"))
+    enriched = Cr.apply_site_lookup(searched, Cr.site_lookup(searched, pages, "url_first"))
     final = enriched.withColumn("phone", normalize_phone("phone", keep_invalid=True))
     out = write_table(final.select(*STORED_COLUMNS, "rec_id", "website_changed", "phone_filled"),
                       spark, "build_directory/final", order_by="ord")
