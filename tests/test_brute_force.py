@@ -533,3 +533,44 @@ def test_harvest_medical_lines(spark, sf):
         expect.extend(r for r in kept if r[-1] == "M")
     cols = ["page_id", "frame_no", "pos", "name", "street", "city", "state", "zip", "website", "source", "category"]
     assert spark_rows(page_jobs.harvest_medical_lines(spark, sf), cols) == sorted(expect)
+
+
+def test_harvest_medical_cards_numbering(spark, sf):
+    rows_out = []
+    for (pid, fno), (url, doc) in sorted(frames(sf).items()):
+        heads = {}
+        for pos, text in enumerate(doc.lines):
+            for c, labels in CATEGORY_LABELS.items():
+                if text.strip().lower() in labels:
+                    heads[pos] = c
+        for c in doc.cards():
+            el = doc.elements[c]
+            lines = doc.lines[el.line_start:el.line_end]
+            pos = el.line_start
+            category = None
+            for p in sorted(heads):
+                if p < pos:
+                    category = heads[p]
+            if not lines or category != "M":
+                continue
+            hrefs = [urljoin(url, h) for h in doc.links[el.link_start:el.link_end]]
+            name = next((x for x in lines if x.lower() not in BUTTON_LABELS), None)
+            addr = next((x for x in lines if is_addr(x)), None)
+            if name is None or addr is None:
+                if len(lines) < 2:
+                    continue
+                name = name if name is not None else lines[0]
+                addr = addr if addr is not None else lines[1]
+            street, city, state, zip_ = loose(addr)
+            if name and (street or city):
+                website = next((h for h in hrefs if usable(h, BLOCK_CARD)), None)
+                rows_out.append(((pid, fno, pos), name, street, city, state, zip_, website, url))
+    seen, kept = set(), []
+    for r in sorted(rows_out, key=lambda r: r[0]):
+        key = tuple((v or "").strip().lower() for v in r[1:4])
+        if key not in seen:
+            seen.add(key)
+            kept.append(r[1:])
+    expect = [(i + 1,) + r + (None, "M") for i, r in enumerate(kept)]
+    cols = ["ord", "name", "street", "city", "state", "zip", "website", "source", "phone", "category"]
+    assert spark_rows(page_jobs.harvest_medical_cards(spark, sf), cols) == sorted(expect)
