@@ -265,7 +265,7 @@ def test_pick_best_site(spark, sf):
     assert spark_rows(search_jobs.pick_best_site(spark, sf), ["ord", "website"]) == sorted(expect)
 
 
-def test_panel_contacts(spark, sf):
+def panel_best(sf):
     from dirweave.config import BLOCK_PANEL
     best = {}
     for pid, name, street, city, opened, html in rows(sf, "SELECT panel_id, name, street, city, opened_at, html "
@@ -290,12 +290,39 @@ def test_panel_contacts(spark, sf):
         key = tuple((v or "").strip().lower() for v in (name, street, city))
         if key not in best or (opened, pid) > best[key][0]:
             best[key] = ((opened, pid), website, phone, pid)
+    return best
+
+
+def test_panel_contacts(spark, sf):
+    best = panel_best(sf)
     expect = sorted(k + (w, p, pid) for k, (_, w, p, pid) in best.items())
     cols = ["key_name", "key_street", "key_city", "website", "phone", "panel_id"]
     from dirweave.plans import contact_jobs
     assert spark_rows(contact_jobs.panel_contacts(spark, sf), cols) == expect
 
 
+def test_merge_panel_contacts(spark, sf):
+    from dirweave.plans import contact_jobs
+    best = panel_best(sf)
+
+    def clean(v, nan=False):
+        if v is None or not v.strip() or (nan and v.strip().lower() in ("nan", "none")):
+            return None
+        return v
+    expect = []
+    for ord_, name, street, city, website, phone in rows(sf, "SELECT ord, name, street, city, website, phone "
+                                                             "FROM listings"):
+        name, street, city = clean(name), clean(street), clean(city)
+        website, phone = clean(website, True), clean(phone, True)
+        hit = best.get(tuple((v or "").strip().lower() for v in (name, street, city)))
+        if hit:
+            website = website if website is not None else hit[1]
+            phone = phone if phone is not None else hit[2]
+        expect.append((ord_, website, phone))
+    got = contact_jobs.merge_panel_contacts(spark, sf)
+    assert spark_rows(got, ["ord", "website", "phone"]) == sorted(expect, key=lambda r: r[0])
+
+
 STRICT = re.compile(r"^\s*([\w.\-#&' ]+\d[\w.\-#&' ]*),\s*([A-Za-z.\- &'()]+),\s*(NJ)\s*(\d{5})?\s*$")
 
 
