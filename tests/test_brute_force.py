@@ -232,36 +232,61 @@ def test_enrich_sites_url_first(spark, sf):
     assert spark_rows(got, ["ord", "website", "phone", "website_changed", "phone_filled"]) == sorted(expect)
 
 
-def test_pick_best_site(spark, sf):
+def search_links_by_query(sf):
     latest = {}
     for sid, query, at, html in rows(sf, "SELECT search_id, query, searched_at, html FROM search_pages"):
         if query not in latest or (at, sid) > latest[query][0]:
             latest[query] = ((at, sid), html)
-    links_of = {}
-    for query, (_, html) in latest.items():
-        doc = Document(html)
-        new = [e.attrs.get("href", "").strip() for e in doc.elements
-               if e.tag == "a" and not e.hidden and e.attrs.get("data-testid") == "result-title-a"]
-        classic = [e.attrs.get("href", "").strip() for e in doc.elements
-                   if e.tag == "a" and not e.hidden and "result__a" in e.attrs.get("class", "").split()]
-        cut = [h for h in new if h.startswith("http")][:10]
-        if len(cut) < 2:
-            cut = (cut + [h for h in classic if h.startswith("http")])[:10]
-        links_of[query] = list(dict.fromkeys(canonical(h) for h in cut))
-    expect = []
+    links_of, by_search = {}, {}
+    for query, ((_, sid), html) in latest.items():
+        links_of[query] = cut_links(html)
+    for sid, query, at, html in rows(sf, "SELECT search_id, query, searched_at, html FROM search_pages"):
+        by_search[sid] = cut_links(html)
+    return links_of, by_search
+
+
+def cut_links(html):
+    doc = Document(html)
+    new = [e.attrs.get("href", "").strip() for e in doc.elements
+           if e.tag == "a" and not e.hidden and e.attrs.get("data-testid") == "result-title-a"]
+    classic = [e.attrs.get("href", "").strip() for e in doc.elements
+               if e.tag == "a" and not e.hidden and "result__a" in e.attrs.get("class", "").split()]
+    cut = [h for h in new if h.startswith("http")][:10]
+    if len(cut) < 2:
+        cut = (cut + [h for h in classic if h.startswith("http")])[:10]
+    return list(dict.fromkeys(canonical(h) for h in cut))
+
+
+def chosen_links(sf, links_of):
+    out = {}
     for ord_, name, city, website in rows(sf, "SELECT ord, name, city, website FROM listings"):
         if not name or not name.strip():
             continue
         if website and website.strip() and website.strip().lower() not in ("nan", "none"):
             continue
         c = city.strip() if city and city.strip() else ""
-        for q in (f"{name.strip()} {c} NJ dispensary", f"{name.strip()} {c} New Jersey cannabis"):
-            links = links_of.get(q, [])
-            if links:
-                ok = [u for u in links if not any(b in re.search(r"//([^/]*)", u).group(1).lower()
-                                                  for b in BANNED_SEARCH)]
-                expect.append((ord_, ok[0] if ok else links[0]))
+        for attempt, q in enumerate((f"{name.strip()} {c} NJ dispensary", f"{name.strip()} {c} New Jersey cannabis"), 1):
+            if links_of.get(q):
+                out[ord_] = (attempt, links_of[q])
                 break
+    return out
+
+
+def test_top_links_and_fallback(spark, sf):
+    links_of, by_search = search_links_by_query(sf)
+    expect = sorted((sid, i, u) for sid, links in by_search.items() for i, u in enumerate(links))
+    assert spark_rows(search_jobs.top_links(spark, sf), ["search_id", "rank", "url"]) == expect
+    chosen = chosen_links(sf, links_of)
+    expect = sorted((o, a, i, u) for o, (a, links) in chosen.items() for i, u in enumerate(links))
+    assert spark_rows(search_jobs.search_with_fallback(spark, sf), ["ord", "attempt", "rank", "url"]) == expect
+
+
+def test_pick_best_site(spark, sf):
+    links_of, _ = search_links_by_query(sf)
+    expect = []
+    for ord_, (_, links) in chosen_links(sf, links_of).items():
+        ok = [u for u in links if not any(b in re.search(r"//([^/]*)", u).group(1).lower() for b in BANNED_SEARCH)]
+        expect.append((ord_, ok[0] if ok else links[0]))
     assert spark_rows(search_jobs.pick_best_site(spark, sf), ["ord", "website"]) == sorted(expect)
 
 
