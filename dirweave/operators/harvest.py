@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dirweave.config import BLOCK_CARD, BLOCK_IFRAME, BLOCK_TEXT, FINDER_MIN_ROWS, PHONE_PATTERN
 from dirweave.functions.addresses import is_strict_address, looks_like_address, parse_address
 from dirweave.functions.phones import format_phone
-from dirweave.functions.text import blank_to_null, is_blank, key_part, strip_ws
+from dirweave.functions.text import blank_to_null, is_blank, key_part
 from dirweave.functions.urls import contains_any
-from dirweave.operators.pages import (FRAME, category_before, extract_cards, frame_window,
-                                      is_label, page_lines, usable_link)
+from dirweave.operators.pages import (FRAME, category_before, frame_window, is_label, page_lines,
+                                      usable_link)
 
 LISTING_OUT = ("page_id", "frame_no", "pos", "name", "street", "city", "state", "zip",
                "website", "phone", "source")
@@ -245,8 +245,3 @@ def first_per_key(rows: DataFrame, order=("page_id", "frame_no", "pos")) -> Data
                         key_part("city").alias("k3"), F.struct(*rows.columns).alias("_row"),
                         F.struct(*order).alias("_ord"))
     return keyed.groupBy("k1", "k2", "k3").agg(F.min_by("_row", "_ord").alias("_row")).select("_row.*")
-
-
-__all__ = ["annotated_lines", "line_listings", "best_frames", "harvest_lines", "union_frames",
-           "harvest_finder", "card_listings", "card_contacts", "card_contact_rows",
-           "first_per_key", "latest_per_key", "extract_cards", "strip_ws"]

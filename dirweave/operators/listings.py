@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dirweave.config import STORED_COLUMNS
 from dirweave.functions.phones import normalize_phone
-from dirweave.functions.text import blank_to_null, clean_blanks, is_blank, key_part
+from dirweave.functions.text import clean_blanks, is_blank, key_part
 from dirweave.functions.urls import canonical_url
 
 TEXT_COLUMNS = ("name", "street", "city", "state", "zip", "website", "phone", "source", "category")
@@ -104,7 +104,3 @@ def canonicalize_urls(df: DataFrame, strip_slash: bool = True) -> DataFrame:
 
 def stored_listing_columns(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in STORED_COLUMNS if c in df.columns])
-
-
-__all__ = ["blank_to_null", "clean_listings", "load_listings", "valid_listings", "pending_rows",
-           "dedupe_first", "dedupe_last", "normalize_phones", "canonicalize_urls", "repair_zip"]

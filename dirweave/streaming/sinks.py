@@ -23,14 +23,6 @@ def batch_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame]
     return write
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    """All rows written so far, with the ``batch`` id they were written in."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch long")
-    return reader.parquet(out_dir)
-
-
 def has_batches(spark: SparkSession, out_dir: str) -> bool:
     """Whether any micro-batch output exists under ``out_dir``."""
     jvm = spark.sparkContext._jvm
