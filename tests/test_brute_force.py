@@ -626,3 +626,22 @@ def test_harvest_medical_cards_numbering(spark, sf):
     expect = [(i + 1,) + r + (None, "M") for i, r in enumerate(kept)]
     cols = ["ord", "name", "street", "city", "state", "zip", "website", "source", "phone", "category"]
     assert spark_rows(page_jobs.harvest_medical_cards(spark, sf), cols) == sorted(expect)
+
+
+def test_embeds_and_cards(spark, sf):
+    from dirweave.config import EMBED_FALLBACK, EMBED_MARKER
+    embeds, cards = {}, []
+    for (pid, fno), (url, doc) in frames(sf).items():
+        embeds.setdefault(pid, EMBED_FALLBACK)
+        if fno == 0:
+            embeds[pid] = next((src for src in doc.iframes if EMBED_MARKER in src), EMBED_FALLBACK)
+        for c in doc.cards():
+            el = doc.elements[c]
+            lines = doc.lines[el.line_start:el.line_end]
+            if lines:
+                cards.append((pid, fno, el.line_start, tuple(lines),
+                              tuple(urljoin(url, h) for h in doc.links[el.link_start:el.link_end])))
+    assert spark_rows(page_jobs.discover_embed(spark, sf), ["page_id", "embed_url"]) == sorted(embeds.items())
+    got = sorted((r["page_id"], r["frame_no"], r["pos"], tuple(r["lines"]), tuple(r["hrefs"]))
+                 for r in page_jobs.extract_cards(spark, sf).collect())
+    assert got == sorted(cards)
