@@ -645,3 +645,21 @@ def test_embeds_and_cards(spark, sf):
     got = sorted((r["page_id"], r["frame_no"], r["pos"], tuple(r["lines"]), tuple(r["hrefs"]))
                  for r in page_jobs.extract_cards(spark, sf).collect())
     assert got == sorted(cards)
+
+
+def test_links_and_address_lines(spark, sf):
+    links, distinct, external, addresses = [], {}, [], []
+    for (pid, fno), (url, doc) in frames(sf).items():
+        for pos, h in enumerate(doc.links):
+            a = urljoin(url, h)
+            links.append((pid, fno, pos, h, a))
+            distinct.setdefault((pid, fno, h), pos)
+            if usable(a, BLOCK_CARD):
+                external.append((pid, fno, pos, a))
+        addresses += [(pid, fno, pos, t) for pos, t in enumerate(doc.lines) if is_addr(t)]
+    assert spark_rows(page_jobs.page_links(spark, sf), ["page_id", "frame_no", "pos", "href", "abs_href"]) == \
+        sorted(links)
+    assert spark_rows(page_jobs.distinct_links(spark, sf), ["page_id", "frame_no", "href", "pos"]) == \
+        sorted(k + (v,) for k, v in distinct.items())
+    assert spark_rows(page_jobs.external_links(spark, sf), ["page_id", "frame_no", "pos", "href"]) == sorted(external)
+    assert spark_rows(page_jobs.address_lines(spark, sf), ["page_id", "frame_no", "pos", "text"]) == sorted(addresses)
