@@ -64,6 +64,10 @@ def usable(h, block):
     return h.startswith("http") and not any(b in h.lower() for b in block)
 
 
+def key(r):
+    return tuple("" if v is None else v for v in r)
+
+
 def spark_rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
@@ -663,3 +667,31 @@ def test_links_and_address_lines(spark, sf):
         sorted(k + (v,) for k, v in distinct.items())
     assert spark_rows(page_jobs.external_links(spark, sf), ["page_id", "frame_no", "pos", "href"]) == sorted(external)
     assert spark_rows(page_jobs.address_lines(spark, sf), ["page_id", "frame_no", "pos", "text"]) == sorted(addresses)
+
+
+def test_line_pairing_queries(spark, sf):
+    from dirweave.config import BLOCK_TEXT
+    pairs, bounded, contexts, named = [], [], [], []
+    for (pid, fno), (url, doc) in frames(sf).items():
+        lines = doc.lines
+        finder = list(dict.fromkeys(h for h in (urljoin(url, x) for x in doc.links)
+                                    if h.startswith("http") and not any(b in h for b in BLOCK_TEXT)))
+        for pos, text in enumerate(lines):
+            if is_addr(text):
+                name = next((p for p in reversed(lines[:pos]) if len(p.strip()) > 2 and "dispensary" not in p.lower()),
+                            None)
+                pairs.append((pid, fno, pos, text, name))
+                contexts.append((pid, fno, pos, " ".join(lines[max(0, pos - 3):pos + 4]).lower()))
+            if STRICT.match(text):
+                name = next((lines[p] for p in (pos - 1, pos - 2, pos - 3) if p >= 0 and not STRICT.match(lines[p])),
+                            None)
+                bounded.append((pid, fno, pos, text, name))
+                tokens = [t for t in (name or "").lower().split() if len(t) > 3]
+                named.append((pid, fno, pos, next((h for h in finder if any(t in h.lower() for t in tokens)),
+                                                  finder[0] if finder else None)))
+    cols = ["page_id", "frame_no", "pos", "address", "name"]
+    assert sorted(spark_rows(page_jobs.pair_names(spark, sf), cols), key=key) == sorted(pairs, key=key)
+    assert sorted(spark_rows(page_jobs.pair_names_bounded(spark, sf), cols), key=key) == sorted(bounded, key=key)
+    assert spark_rows(page_jobs.line_context(spark, sf), ["page_id", "frame_no", "pos", "context"]) == sorted(contexts)
+    assert sorted(spark_rows(page_jobs.link_by_name(spark, sf), ["page_id", "frame_no", "pos", "website"]), key=key) == \
+        sorted(named, key=key)
