@@ -10,7 +10,7 @@ from dirweave.functions import html as H
 from dirweave.functions.phones import format_phone, text_phones
 from dirweave.functions.text import is_blank, key_part
 from dirweave.operators.pages import usable_link
-from dirweave.session import ship_html_helper
+from dirweave.session import ship_package
 
 SECTIONS_SCHEMA = ("panel_id bigint, card_ord bigint, name string, street string, city string, "
                    "opened_at timestamp, sections array<struct<idx:int,links:array<string>,text:string>>")
@@ -22,14 +22,14 @@ KEY = ("key_name", "key_street", "key_city")
 
 def document_parts(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Lines, link hrefs, iframe and script sources of an ``html`` column; ``keep`` columns carried."""
-    ship_html_helper()
+    ship_package(df.sparkSession)
     schema = df.select(*keep).schema.simpleString()[len("struct<"):-1].replace(":", " ")
     return df.select(*keep, "html").mapInArrow(H.site_page_batches, f"{schema}, {DOC_SCHEMA_EXTRA}")
 
 
 def panel_sections(panels: DataFrame) -> DataFrame:
     """Panels with their kept contact sections (links and text, in document order)."""
-    ship_html_helper()
+    ship_package(panels.sparkSession)
     cols = ("panel_id", "card_ord", "name", "street", "city", "opened_at", "html")
     return panels.select(*cols).mapInArrow(H.panel_section_batches, SECTIONS_SCHEMA)
 

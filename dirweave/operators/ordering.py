@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dirweave.session import output_path
+from dirweave.session import cut_lineage
 
 
 def number_rows(spark: SparkSession, df: DataFrame, order: tuple[str, ...], name: str,
@@ -20,9 +20,7 @@ def number_rows(spark: SparkSession, df: DataFrame, order: tuple[str, ...], name
     tagged = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    path = output_path(spark, f"_numbering_{name}")
-    tagged.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = cut_lineage(tagged, f"numbering-{name}")
     offsets = (stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_off", F.sum("_n").over(
                    Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))

@@ -17,7 +17,7 @@ from dirweave.config import (BLOCK_CARD, BUTTON_LABELS, CATEGORY_LABELS, EMBED_F
 from dirweave.functions import html as H
 from dirweave.functions.addresses import looks_like_address
 from dirweave.functions.urls import contains_any
-from dirweave.session import ship_html_helper
+from dirweave.session import ship_package
 
 OUTLINE_SCHEMA = (
     "page_id bigint, frame_no int, url string, lines array<string>, "
@@ -33,7 +33,7 @@ def frame_outlines(pages: DataFrame) -> DataFrame:
 
     Copies of a frame are identical, so one parsed copy is kept.
     """
-    ship_html_helper()
+    ship_package(pages.sparkSession)
     parsed = pages.select("page_id", "frame_no", "url", "html").mapInArrow(
         H.frame_outline_batches, OUTLINE_SCHEMA)
     return parsed.repartition("page_id").dropDuplicates(list(FRAME))

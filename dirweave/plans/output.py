@@ -7,23 +7,23 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from dirweave.session import output_path
+from dirweave.session import run_path
 
 log = logging.getLogger("dirweave")
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, order_by: str | None = None) -> DataFrame:
-    """Overwrite the Parquet table ``name`` under the output folder and read it back.
+    """Write this run's Parquet table ``name`` under the output folder and read it back.
 
     Reading the written table back gives later steps a short lineage and makes
     a rerun after a lost executor start from stored data.
     """
-    path = output_path(spark, name)
+    path = run_path(spark, name)
     if order_by:
         # a distributed range sort: files hold consecutive, ordered runs of rows
         df = df.orderBy(order_by)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, Observation]:
@@ -39,5 +39,5 @@ def report(spark: SparkSession, name: str, metrics: dict) -> dict:
              for k, v in metrics.items()}
     log.info("%s: %s", name, json.dumps(clean, sort_keys=True))
     (spark.createDataFrame([clean]).coalesce(1)
-     .write.mode("overwrite").json(output_path(spark, f"{name}_report")))
+     .write.json(run_path(spark, f"{name}_report")))
     return clean

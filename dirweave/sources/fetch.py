@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dirweave.session import map_frames
+
 FETCH_SCHEMA = ("request_url string, status int, final_url string, fetched_at timestamp, "
                 "html string, error string")
 
@@ -42,43 +44,30 @@ def http_transport(url: str, timeout: float) -> tuple[int | None, str | None, st
         return e.code, e.geturl(), None
 
 
-def _unreachable(err: Exception) -> bool:
-    """Whether an error means the host itself cannot be reached (name or connection failure)."""
-    import socket
-    import urllib.error
-
-    reason = err.reason if isinstance(err, urllib.error.URLError) else err
-    return isinstance(reason, (socket.gaierror, ConnectionRefusedError, OSError)) and \
-        not isinstance(reason, TimeoutError)
+def _fetch_partition(transport: Transport, timeout: float, pause: float, frame_rows: int = 50):
+    columns = ["request_url", "status", "final_url", "fetched_at", "html", "error"]
 
-
-def _fetch_partition(transport: Transport, timeout: float, pause: float):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_call: dict[str, float] = {}
-        dead: dict[str, str] = {}
-        for frame in frames:
-            out = []
-            for url, host in zip(frame["url"], frame["host"]):
-                status = final = body = err = None
-                if host in dead:
-                    # the host already failed to connect: record a miss without asking again
-                    out.append((url, None, None, pd.Timestamp.now(tz="UTC"), None, dead[host]))
-                    continue
-                wait = last_call.get(host, 0.0) + pause - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                try:
-                    status, final, body = transport(url, timeout)
-                except Exception as e:
-                    err = f"{type(e).__name__}: {e}"[:500]
-                    if _unreachable(e):
-                        dead[host] = "host unreachable: " + err
-                last_call[host] = time.monotonic()
-                if status is not None and status >= 400:
-                    body = None
-                out.append((url, status, final, pd.Timestamp.now(tz="UTC"), body, err))
-            yield pd.DataFrame(out, columns=["request_url", "status", "final_url", "fetched_at",
-                                             "html", "error"])
+        out = []
+        for url, host in (row for f in frames for row in zip(f["url"], f["host"], strict=True)):
+            status = final = body = err = None
+            wait = last_call.get(host, 0.0) + pause - time.monotonic()
+            if wait > 0:
+                time.sleep(wait)
+            try:
+                status, final, body = transport(url, timeout)
+            except Exception as e:  # a failed request says nothing about the host's other pages
+                err = f"{type(e).__name__}: {e}"
+            last_call[host] = time.monotonic()
+            if status is not None and status >= 400:
+                body = None
+            out.append((url, status, final, pd.Timestamp.now(tz="UTC"), body, err))
+            if len(out) == frame_rows:  # bodies are large: hand them over in small frames
+                yield pd.DataFrame(out, columns=columns)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=columns)
     return run
 
 
@@ -92,15 +81,11 @@ def fetch_pages(urls: DataFrame, transport: Transport = http_transport, timeout:
     distinct = (urls.select(F.col(url_column).alias("url")).filter(F.col("url").isNotNull())
                 .distinct()
                 .withColumn("host", F.lower(F.regexp_extract("url", r"//([^/?#]*)", 1))))
-    import dirweave.sources.fetch as fetch_mod
-    from dirweave.session import ship_by_value
-
-    ship_by_value(fetch_mod)
     # an explicit partition count keeps adaptive execution from merging the few, small
     # partitions into one task: fetch parallelism follows hosts, not bytes
     parts = partitions or urls.sparkSession.sparkContext.defaultParallelism * 4
     clustered = distinct.repartition(parts, "host").sortWithinPartitions("host", "url")
-    return clustered.mapInPandas(_fetch_partition(transport, timeout, pause), FETCH_SCHEMA)
+    return map_frames(clustered, _fetch_partition(transport, timeout, pause), FETCH_SCHEMA)
 
 
 def write_fetches(fetches: DataFrame, path: str) -> DataFrame:
