@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dirweave.session import cut_lineage, map_frames
 
 _TOKEN = re.compile(r"[^\W\d_]+")
-PREFIXES = (6, 5, 4)  # lengths of the word beginnings that can be cues; compounds share them
+PREFIXES = (8, 7, 6, 5, 4, 3)  # lengths of the word beginnings that can be cues; compounds share them
 SEGMENT = 64          # tokens of a training sequence
 
 
