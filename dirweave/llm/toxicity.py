@@ -137,7 +137,8 @@ class ToxicTagger:
 
         powers = {g: power(g) for g in set(gaps.tolist())}
         scores = np.exp(np.minimum(self.weights[numbers], 50.0))
-        before, forward = np.array([1.0, 1e-9]), []
+        # both tags are as likely before the first token's score
+        before, forward = np.linalg.lstsq(step.T, np.ones(2), rcond=None)[0], []
         for gap, score in zip(gaps.tolist(), scores.tolist(), strict=False):
             before = before @ powers[gap] @ step * [1.0, score]
             before /= before.sum()
