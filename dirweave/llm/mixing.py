@@ -71,10 +71,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
 
     same_source = F.col("s.source").eqNullSafe(F.col("p.source"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    cut_part = (sums.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).alias("s")
+    # a row for each source, stored so that Spark knows their size and can broadcast them if small
+    cut_part = cut_lineage(sums.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).alias("s")
                 .join(plan.alias("p"), same_source)
                 .filter("before <= rest and rest < before + words")
-                .select("s.source", "part", F.expr("rest - before").alias("left")))
+                .select("s.source", "part", F.expr("rest - before").alias("left")), "cut-ranges")
     inside = (sized.withColumn("part", part).alias("s")
               .join(cut_part.alias("p"), same_source & (F.col("s.part") == F.col("p.part")))
               .groupBy("s.source", "key", "left")
@@ -84,8 +85,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
             .filter("before <= left and left < before + words")
             .select("source", F.col("key").alias("cut"),
                     F.expr("(left - before) div copies").alias("at_cut")))
-    decided = (plan.alias("s").join(cuts.alias("p"), same_source, "left")
-               .select("s.*", "cut", "at_cut"))
+    decided = cut_lineage(plan.alias("s").join(cuts.alias("p"), same_source, "left")
+                          .select("s.*", "cut", "at_cut"), "source-cuts")
     extra = (F.when(F.col("key") < F.col("cut"), F.col("size"))
              .when(F.col("key") == F.col("cut"), F.col("at_cut")).otherwise(0))
     return (sized.alias("s").join(decided.alias("p"), same_source)
