@@ -73,6 +73,8 @@ class Document(HTMLParser):
         self._src = html
         self._line_offsets.extend(m.end() for m in re.finditer("\n", html))
         self.feed(html)
+        if self.rawdata.startswith("<") and self.rawdata[1:2] not in ("", " "):
+            self.rawdata = ""  # the page ends inside a tag, maybe behind a quote that never closed
         self.close()
         while self._stack:
             self._pop(len(self._src))

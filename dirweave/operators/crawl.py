@@ -263,12 +263,27 @@ def apply_crawl(listings: DataFrame, found: DataFrame) -> DataFrame:
     return _apply(listings.join(f, "ord", "left"))
 
 
-def apply_site_lookup(listings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """``apply_crawl`` straight from a (website, site, phone) lookup: one join on the trimmed website."""
+def with_site_lookup(listings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add each listing's resolved site and phone (_site, _phone) by its trimmed website.
+
+    Listings without a website have nothing to look up and stay out of the join, where they would
+    all share one key.
+    """
     f = lookup.select(F.col("website").alias("_w"), F.col("site").alias("_site"),
                       F.col("phone").alias("_phone"))
     keyed = listings.withColumn("_w", clean_value("website", nan_aware=True))
-    return _apply(keyed.join(f, "_w", "left").drop("_w"))
+    found = keyed.filter(F.col("_w").isNotNull()).join(f, "_w", "left")
+    return found.unionByName(keyed.filter(F.col("_w").isNull()), allowMissingColumns=True).drop("_w")
+
+
+def apply_found(listings: DataFrame) -> DataFrame:
+    """Put the looked-up site and phone into the listing columns."""
+    return _apply(listings)
+
+
+def apply_site_lookup(listings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``apply_crawl`` straight from a (website, site, phone) lookup: one join on the trimmed website."""
+    return apply_found(with_site_lookup(listings, lookup))
 
 
 def enrichment_stats(enriched: DataFrame) -> DataFrame:

@@ -19,8 +19,13 @@ FEED_COLUMNS = ("name", "street", "city", "state", "zip", "phone", "website")
 
 
 def _entries(json_text: Column) -> Column:
-    """Lower-cased (k, v) entries of a JSON object, in document order; null if not an object."""
-    parsed = F.from_json(json_text, PAYLOAD_SCHEMA)
+    """Lower-cased (k, v) entries of a JSON object, in document order; null if not an object.
+
+    The text is read as the only element of an array, so text after the object makes it no JSON.
+    """
+    alone = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), f"array<{PAYLOAD_SCHEMA}>",
+                        {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(alone) == 1, F.get(alone, 0))
     return F.transform(F.map_entries(parsed),
                        lambda e: F.struct(F.lower(e["key"]).alias("k"), e["value"].alias("v")))
 

@@ -18,7 +18,7 @@ from dirweave.functions.urls import (bare_domain, canonical_url, host_matches, u
 from dirweave.operators import listings as L
 from dirweave.sources.csv_io import write_listings_csv
 from dirweave.sources.tables import listings
-from dirweave.session import output_path
+from dirweave.session import run_path
 
 
 def clean_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def contact_frontier(spark: SparkSession, data_dir: str,
 def export_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listing table as one headed CSV in the fixed column order and ord order."""
     df = listings(spark, data_dir).select("ord", *LISTING_COLUMNS)
-    write_listings_csv(df, output_path(spark, "listings_export"))
+    write_listings_csv(df, run_path(spark, "listings_export"))
     return df
 
 
@@ -150,13 +150,13 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing source: rows, distinct businesses, and rows with a website or a valid phone.
 
     A curation report: which harvest or feed contributes how much, and how
-    complete its contact details are. Blank-like values count as missing; a
+    complete its contact details are. Rows without a name are no business. Blank-like values count as missing; a
     phone counts when it formats as ten digits.
     """
     df = L.clean_listings(listings(spark, data_dir))
     key = F.concat_ws("|", key_part("name"), key_part("street"), key_part("city"))
     return (df.groupBy("source")
             .agg(F.count(F.lit(1)).alias("listings"),
-                 F.countDistinct(key).alias("businesses"),
+                 F.countDistinct(F.when(F.col("name").isNotNull(), key)).alias("businesses"),
                  F.count("website").alias("with_website"),
                  F.count(normalize_phone("phone")).alias("with_phone")))

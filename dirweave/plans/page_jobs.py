@@ -169,8 +169,8 @@ HARVEST_COLUMNS = ("ord", "name", "street", "city", "state", "zip", "website", "
 
 
 def _card_harvest(spark: SparkSession, cards: DataFrame, name: str, category: str | None) -> DataFrame:
-    rows, obs = observed(Hv.card_listings(cards), name, cards_read=F.count(F.lit(1)))
-    kept = Hv.first_per_key(rows).withColumn("phone", F.lit(None).cast("string"))
+    read, obs = observed(cards, name, cards_read=F.count(F.lit(1)))
+    kept = Hv.first_per_key(Hv.card_listings(read)).withColumn("phone", F.lit(None).cast("string"))
     numbered = number_rows(spark, kept, ("page_id", "frame_no", "pos"), name)
     cols = list(HARVEST_COLUMNS)
     if category:

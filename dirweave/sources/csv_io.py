@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dirweave.config import LISTING_COLUMNS
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_listings(spark: SparkSession, path: str, order_column: str = "ord") -> DataFrame:
@@ -34,9 +35,9 @@ def read_listings(spark: SparkSession, path: str, order_column: str = "ord") ->
 def write_listings_csv(df: DataFrame, path: str, order_column: str = "ord") -> None:
     """Overwrite ``path`` with one headed CSV file in the fixed column order and ``ord`` order.
 
-    Sorting is distributed; only the final single-file write runs in one task.
+    One file means one task, which sorts its rows itself and spills to disk if they are many.
     Quotes inside values are doubled and fields with commas, quotes or line
     breaks are quoted.
     """
-    (df.orderBy(order_column).select(*LISTING_COLUMNS).coalesce(1)
+    (df.repartition(1).sortWithinPartitions(order_column).select(*LISTING_COLUMNS)
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))

@@ -12,31 +12,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def _as_records(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c != "_corrupt_record"]
-    if not cols:
-        raise ValueError("export holds no records")
-    payload = F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]))
-    return df.select(F.monotonically_increasing_id().alias("rec_id"), payload.alias("payload"))
+def _as_records(payload: DataFrame) -> DataFrame:
+    return payload.select(F.monotonically_increasing_id().alias("rec_id"), "payload")
 
 
 def read_open_data(spark: SparkSession, json_path: str | None = None,
                    csv_path: str | None = None) -> DataFrame:
     """Feed records from a landed JSON array, or from the CSV export when the JSON is unusable.
 
-    JSON values are read as text (numbers keep their digits); CSV values are
-    text and ZIP codes keep their leading zeros. ``rec_id`` follows file order.
+    JSON values are read as text (numbers keep their digits), and each record keeps its own keys,
+    however others spell them. CSV values are text and ZIP codes keep their leading zeros.
+    ``rec_id`` follows file order.
     """
     if json_path:
         try:
-            df = (spark.read.option("multiLine", "true").option("primitivesAsString", "true")
-                  .json(json_path))
-            return _as_records(df)
-        except (AnalysisException, ValueError):
+            records = (spark.read.option("wholetext", "true").text(json_path)
+                       .select(F.explode(F.from_json("value", "array<map<string,string>>")).alias("record"))
+                       .filter("record is not null"))
+            if not records.isEmpty():
+                return _as_records(records.select(F.to_json("record").alias("payload")))
+        except AnalysisException:
             if not csv_path:
                 raise
     if not csv_path:
-        raise ValueError("no export path given")
+        raise ValueError("the export holds no records")
     df = (spark.read.option("header", "true").option("inferSchema", "false")
           .option("escape", '"').option("multiLine", "true").csv(csv_path))
-    return _as_records(df)
+    return _as_records(df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("payload")))

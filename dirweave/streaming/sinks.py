@@ -34,14 +34,14 @@ def has_batches(spark: SparkSession, out_dir: str) -> bool:
 
 
 def write_queue(spark: SparkSession, df: DataFrame, queue_dir: str, rows_per_chunk: int,
-                order: str = "ord", name: str = "queue") -> int:
+                order: str = "ord", name: str = "queue") -> None:
     """Write ``df`` as a work queue of chunks holding at most ``rows_per_chunk`` rows each.
 
     Rows are numbered in ``order`` without a single-task window, cut into
     chunks by that number, and each chunk is written as one file in its own
     ``chunk=<n>`` folder. A file stream over the queue with one file per
     trigger then processes and commits at most ``rows_per_chunk`` rows per
-    micro-batch. Returns the number of rows queued.
+    micro-batch.
     """
     from dirweave.operators.ordering import number_rows
 
@@ -49,4 +49,3 @@ def write_queue(spark: SparkSession, df: DataFrame, queue_dir: str, rows_per_chu
     chunked = numbered.withColumn("chunk", F.floor((F.col("_rank") - 1) / rows_per_chunk)).drop("_rank")
     (chunked.repartition("chunk").sortWithinPartitions(order)
      .write.mode("overwrite").partitionBy("chunk").parquet(queue_dir))
-    return spark.read.parquet(queue_dir).count()
