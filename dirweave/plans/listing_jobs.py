@@ -6,18 +6,18 @@ returns a DataFrame; none of them needs Python workers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dirweave.config import (BANNED_CRAWL, BANNED_SEARCH, CONTACT_PATHS_URL_FIRST,
                              DIRECTORY_HOSTS, LISTING_COLUMNS, SOCIAL_HOSTS)
 from dirweave.functions.phones import normalize_phone
-from dirweave.functions.text import key_part
+from dirweave.functions.text import is_blank, key_part
 from dirweave.functions.urls import (bare_domain, canonical_url, host_matches, url_authority,
                                      url_origin)
 from dirweave.operators import listings as L
 from dirweave.sources.csv_io import write_listings_csv
-from dirweave.sources.tables import listings
+from dirweave.sources.tables import listings, read_table
 from dirweave.session import run_path
 
 
@@ -160,3 +160,35 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.countDistinct(F.when(F.col("name").isNotNull(), key)).alias("businesses"),
                  F.count("website").alias("with_website"),
                  F.count(normalize_phone("phone")).alias("with_phone")))
+
+
+def dedupe_listings_fuzzy_apostrophes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identity keys that differ from another only by curly or straight apostrophes, for merging."""
+    parts = ("name", "street", "city")
+    keys = (entity_keys(spark, data_dir).groupBy(*(f"key_{p}" for p in parts))
+            .agg(F.count(F.lit(1)).alias("listings"), F.min("ord").alias("first_ord"))
+            .withColumns({f"merged_{p}": F.translate(f"key_{p}", "‘’", "''") for p in parts}))
+    merged = [f"merged_{p}" for p in parts]
+    return (keys.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy(*merged)))
+            .filter("spellings > 1")
+            .select(*(f"key_{p}" for p in parts), *merged, "listings", "first_ord"))
+
+
+def regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and known businesses for each city and month, from the city's first business on.
+
+    A business is new in the month (UTC) in which it was first harvested. Months without new
+    businesses have a row too, up to the latest month of the listing table.
+    """
+    stored = read_table(spark, data_dir, "listings", "name", "street", "city", "harvested_at")
+    named = stored.filter(~is_blank("name") & ~is_blank("city"))
+    first = (named.groupBy(*(key_part(c).alias(c) for c in ("name", "street", "city")))
+             .agg(F.min("harvested_at").alias("first")))
+    new = (first.groupBy("city", F.trunc("first", "month").alias("month"))
+           .agg(F.count(F.lit(1)).alias("new_businesses")))
+    last = stored.agg(F.trunc(F.max("harvested_at"), "month").alias("last"))
+    months = (new.groupBy("city").agg(F.min("month").alias("begin")).join(F.broadcast(last))  # one row
+              .select("city", F.explode(F.sequence("begin", "last", F.expr("interval 1 month"))).alias("month")))
+    so_far = Window.partitionBy("city").orderBy("month")
+    return (months.join(new, ["city", "month"], "left").fillna(0, ["new_businesses"])
+            .withColumn("total_businesses", F.sum("new_businesses").over(so_far)))

@@ -154,5 +154,24 @@ EXPORT_LISTINGS_SQL = "SELECT ord, name, street, city, state, zip, website, phon
 
 SOURCE_COVERAGE_SQL = (
     f"SELECT source, count(*) AS listings, "
-    f"count(DISTINCT {key('name')} || '|' || {key('street')} || '|' || {key('city')}) AS businesses, "
+    f"count(DISTINCT {key('name')} || '|' || {key('street')} || '|' || {key('city')}) "
+    "FILTER (name IS NOT NULL) AS businesses, "
     f"count(website) AS with_website, count({fmt_phone('phone')}) AS with_phone FROM {CLEANED} GROUP BY source")
+
+APOSTROPHE_KEYS_SQL = (
+    f"WITH k AS (SELECT key_name, key_street, key_city, count(*) AS listings, min(ord) AS first_ord "
+    f"FROM ({ENTITY_KEYS_SQL}) GROUP BY ALL), "
+    "m AS (SELECT *, translate(key_name, '‘’', '''''') AS merged_name, translate(key_street, '‘’', '''''') AS merged_street, "
+    "translate(key_city, '‘’', '''''') AS merged_city FROM k) "
+    "SELECT * FROM m QUALIFY count(*) OVER (PARTITION BY merged_name, merged_street, merged_city) > 1")
+
+REGIONAL_GROWTH_SQL = (
+    f"WITH b AS (SELECT {key('name')} AS n, {key('street')} AS s, {key('city')} AS city, min(harvested_at) AS t "
+    f"FROM (SELECT c.*, l.harvested_at FROM {CLEANED} c JOIN listings l USING (ord)) WHERE name IS NOT NULL AND city IS NOT NULL "
+    "GROUP BY ALL), "
+    "n AS (SELECT city, CAST(date_trunc('month', t) AS DATE) AS month, count(*) AS new FROM b GROUP BY ALL), "
+    "m AS (SELECT city, CAST(unnest(generate_series(CAST(min(month) AS TIMESTAMP), "
+    "(SELECT date_trunc('month', CAST(max(harvested_at) AS TIMESTAMP)) FROM listings), INTERVAL 1 MONTH)) AS DATE) AS month FROM n GROUP BY city) "
+    "SELECT city, month, coalesce(new, 0) AS new_businesses, "
+    "CAST(sum(coalesce(new, 0)) OVER (PARTITION BY city ORDER BY month) AS BIGINT) AS total_businesses "
+    "FROM m LEFT JOIN n USING (city, month)")
