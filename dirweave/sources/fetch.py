@@ -59,7 +59,8 @@ def _fetch_partition(transport: Transport, timeout: float, pause: float, frame_r
                 status, final, body = transport(url, timeout)
             except Exception as e:  # a failed request says nothing about the host's other pages
                 err = f"{type(e).__name__}: {e}"
-            last_call[host] = time.monotonic()
+            else:  # a host that gave no answer needs no pause
+                last_call[host] = time.monotonic()
             if status is not None and status >= 400:
                 body = None
             out.append((url, status, final, pd.Timestamp.now(tz="UTC"), body, err))
