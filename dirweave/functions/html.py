@@ -8,8 +8,9 @@ through ``mapInArrow``; everything after that is DataFrame work.
 Line rule: text inside head, script, style and comments is ignored; every
 element except the inline ones below starts and ends a line, and so does
 ``br``. Whitespace runs collapse to one space and empty lines are dropped.
-Unclosed elements end where their parent (or the document) ends, and a tag
-cut off at the end of a truncated document is dropped.
+Unclosed elements end where their parent (or the document) ends, an unclosed
+head where the body starts, and a tag cut off at the end of a truncated document
+is dropped.
 
 The module only imports the standard library and pyarrow so that worker
 processes can run it without the rest of the package installed.
@@ -59,6 +60,7 @@ class Document(HTMLParser):
         self.link_elements: list[int] = []  # element index of each link
         self.iframes: list[str] = []
         self.scripts: list[str] = []
+        self.head_scripts: list[str] = []   # those of the page head
         self.elements: list[Element] = []
         self.controls: list[int] = []       # a/button elements containing control_text
         self._control_text = control_text
@@ -85,6 +87,9 @@ class Document(HTMLParser):
         line, col = self.getpos()
         return self._line_offsets[line - 1] + col
 
+    def _in_head(self) -> bool:
+        return any(self.elements[i].tag == "head" for i in self._stack)
+
     def _break(self) -> None:
         if self._buf:
             text = " ".join("".join(self._buf).split())
@@ -109,6 +114,8 @@ class Document(HTMLParser):
 
     # -- parser callbacks --------------------------------------------------
     def handle_starttag(self, tag, attrs):
+        if tag == "body" and self._in_head():
+            self.handle_endtag("head")
         amap = {}
         for k, v in attrs:
             if k not in amap:
@@ -131,6 +138,8 @@ class Document(HTMLParser):
                 self.iframes.append(amap["src"].strip())
         if tag == "script" and "src" in amap:
             self.scripts.append(amap["src"].strip())
+            if self._in_head():
+                self.head_scripts.append(self.scripts[-1])
         if tag in VOID_TAGS:
             el.line_end = len(self.lines)
             el.link_end = len(self.links)
@@ -238,23 +247,25 @@ def frame_outline_batches(batches, keys=("page_id", "frame_no"), control_text="G
 
 
 def site_page_batches(batches):
-    """Lines, link hrefs, iframe and script sources of fetched pages."""
+    """Lines, link hrefs, iframe and script sources (all, and the head's alone) of fetched pages."""
     import pyarrow as pa
 
     strs = pa.list_(pa.string())
     for batch in batches:
-        lines, links, iframes, scripts = [], [], [], []
+        lines, links, iframes, scripts, head_scripts = [], [], [], [], []
         for html in batch.column("html").to_pylist():
             doc = Document(html or "")
             lines.append(doc.lines)
             links.append(doc.links)
             iframes.append(doc.iframes)
             scripts.append(doc.scripts)
+            head_scripts.append(doc.head_scripts)
         out = {n: batch.column(n) for n in batch.schema.names if n != "html"}
         out["lines"] = pa.array(lines, strs)
         out["links"] = pa.array(links, strs)
         out["iframes"] = pa.array(iframes, strs)
         out["scripts"] = pa.array(scripts, strs)
+        out["head_scripts"] = pa.array(head_scripts, strs)
         yield pa.RecordBatch.from_pydict(out)
 
 

@@ -40,6 +40,13 @@ def canonical_url(c: str | Column, strip_slash: bool = True) -> Column:
     return F.when(~is_blank(c, nan_aware=True), out)
 
 
+def lower_site(c: str | Column) -> Column:
+    """Trimmed website with scheme and host in lower case; path and query keep theirs."""
+    s = strip_ws(c)
+    head = F.regexp_extract(s, r"^((?:[A-Za-z][A-Za-z0-9+.\-]*://)?[^/?#]*)", 1)
+    return F.concat(F.lower(head), F.substring(s, F.length(head) + 1, F.length(s)))
+
+
 def url_authority(c: str | Column) -> Column:
     """Text between ``//`` and the next ``/``, ``?``, ``#`` or the end; null without ``//``."""
     a = F.regexp_extract(_col(c), r"//([^/?#]*)", 1)

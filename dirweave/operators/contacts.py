@@ -15,7 +15,8 @@ from dirweave.session import ship_package
 SECTIONS_SCHEMA = ("panel_id bigint, card_ord bigint, name string, street string, city string, "
                    "opened_at timestamp, sections array<struct<idx:int,links:array<string>,text:string>>")
 
-DOC_SCHEMA_EXTRA = "lines array<string>, links array<string>, iframes array<string>, scripts array<string>"
+DOC_SCHEMA_EXTRA = ("lines array<string>, links array<string>, iframes array<string>, scripts array<string>, "
+                    "head_scripts array<string>")
 
 KEY = ("key_name", "key_street", "key_city")
 

@@ -31,32 +31,86 @@ PROFILES = {
 }
 
 
-def latest_responses(fetches: DataFrame) -> DataFrame:
-    """Per request_url the latest stored response (latest fetched_at, then greatest html).
+def latest_heads(fetches: DataFrame) -> DataFrame:
+    """The latest stored response of each request_url, without its body.
 
-    ``loads`` is true for a non-null status below 400 with a body. Partial
-    aggregation keeps one response per URL in each map task before the shuffle.
+    Returns request_url, fetched_at, status, final_url, digest (of the body, null without one)
+    and loads: a non-null status below 400 with a body. The latest fetched_at counts, then the
+    greatest body. Only where responses of a URL differ at its latest time are bodies shuffled
+    and compared; all others are told apart by their digests.
     """
-    # one struct ordered by (fetched_at, html): the latest response, ties to the greatest body
-    # with null lowest; each group's buffer holds a single copy of the body
-    latest = (fetches.groupBy("request_url")
-              .agg(F.max(F.struct("fetched_at", "html", "status", "final_url")).alias("r"))
-              .select("request_url", "r.status", "r.final_url", "r.html"))
-    return latest.withColumn("loads", F.col("status").isNotNull() & (F.col("status") < 400)
-                             & F.col("html").isNotNull())
+    time = F.unix_micros("fetched_at")
+    head = F.struct("status", "final_url", F.when(F.col("html").isNotNull(), F.xxhash64("html")).alias("digest"))
+    ends = (fetches.groupBy("request_url")
+            .agg(F.max(F.struct(time.alias("t"), head.alias("head"))).alias("greatest"),
+                 F.min(F.struct((-time).alias("t"), head.alias("head"))).alias("least"),
+                 F.max("fetched_at").alias("fetched_at")))
+    one = F.col("greatest.head").eqNullSafe(F.col("least.head"))
+    tied = (fetches.join(ends.filter(~one).select("request_url", "fetched_at"), ["request_url", "fetched_at"], "left_semi")
+            .groupBy("request_url", "fetched_at").agg(F.max(F.struct("html", "status", "final_url")).alias("r"))
+            .select("request_url", "fetched_at", "r.status", "r.final_url",
+                    F.when(F.col("r.html").isNotNull(), F.xxhash64("r.html")).alias("digest")))
+    heads = ends.filter(one).select("request_url", "fetched_at", "greatest.head.*").unionByName(tied)
+    return heads.withColumn("loads", F.col("status").isNotNull() & (F.col("status") < 400)
+                            & F.col("digest").isNotNull())
 
 
 def _valid(phones: Column) -> Column:
     return F.filter(F.transform(phones, lambda p: format_phone(p)), lambda p: p.isNotNull())
 
 
-def crawl_pages(fetches: DataFrame) -> DataFrame:
+def crawl_pages(fetches: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Latest response per URL with its parsed page: links, embeds and phones under both policies.
 
     Columns: request_url, status, final_url, loads, links, iframes, scripts,
     phones_union, phones_tel_first. Pages that do not load carry no parts.
+    ``heads``, rows of ``latest_heads``, restricts the pages to those URLs, so no other
+    page is parsed.
     """
-    return parse_responses(latest_responses(fetches))
+    heads = latest_heads(fetches) if heads is None else heads
+    kept = ["status", "final_url", "loads"]
+    chosen = heads.filter("loads").select("request_url", "fetched_at", "digest", *kept)
+    bodies = (fetches.select("request_url", "fetched_at", "html", F.xxhash64("html").alias("digest"))
+              .join(chosen, ["request_url", "fetched_at", "digest"]))
+    # a response that was stored twice is parsed twice, and one copy of its parts kept
+    parsed = parse_responses(bodies.select("request_url", *kept, "html")).dropDuplicates(["request_url"])
+    return parsed.unionByName(heads.filter("not loads").select("request_url", *kept), allowMissingColumns=True)
+
+
+def _tries(websites: DataFrame, profile: str) -> DataFrame:
+    """(url) a crawl asks for first: every website's canonical URL and its origin."""
+    start = canonical_url(F.col("website"), strip_slash=PROFILES[profile]["strip_slash"])
+    return websites.select(F.explode(F.array(start, url_origin(start))).alias("url"))
+
+
+def _asked(websites: DataFrame, heads: DataFrame, profile: str) -> DataFrame:
+    """Heads of all URLs that a crawl of ``websites`` may ask for, brand sites not included."""
+    p = PROFILES[profile]
+    tries = _tries(websites, profile)
+    base = tries
+    if p["base"] == "site":
+        base = (heads.filter("loads").join(tries, F.col("request_url") == F.col("url"), "left_semi")
+                .select(F.col("final_url").alias("url")))
+    contact = base.select(url_origin("url").alias("origin")).distinct().select(
+        F.explode(F.array(*[F.concat("origin", F.lit(path)) for path in p["paths"]])).alias("url"))
+    urls = tries.union(contact).union(websites.select("website"))
+    return heads.join(urls, F.col("request_url") == F.col("url"), "left_semi")
+
+
+def site_pages(fetches: DataFrame, heads: DataFrame, websites: DataFrame, profile: str) -> DataFrame:
+    """Parsed pages, as ``crawl_pages`` gives them, that a crawl of ``websites`` can ask for.
+
+    URL-first crawls also get the pages of the brand sites that directory pages lead to.
+    """
+    asked = _asked(websites, heads, profile)
+    pages = cut_lineage(crawl_pages(fetches, asked), "site_pages")
+    if profile == "origin_first":
+        return pages
+    brands = (pages.filter(on_directory(F.col("request_url")))
+              .select(brand_site(F.get("phones_tel_first", 0)).alias("website"))
+              .filter(F.col("website").isNotNull()).distinct())
+    more = _asked(brands, heads, profile).join(pages, "request_url", "left_anti")
+    return pages.unionByName(crawl_pages(fetches, more))
 
 
 def parse_responses(latest: DataFrame) -> DataFrame:
@@ -194,6 +248,11 @@ def _brand_link(h: Column) -> Column:
             & ~contains_any(F.lower(url_authority(h)), DIRECTORY_HOSTS + BANNED_CRAWL))
 
 
+def brand_site(phone: Column) -> Column:
+    """The first brand link of a loaded directory page, which matters if the page has no phone."""
+    return F.when(F.col("loads") & phone.isNull(), F.get(F.filter("links", _brand_link), 0))
+
+
 def on_directory(website: Column) -> Column:
     return contains_any(F.lower(url_authority(website)), DIRECTORY_HOSTS)
 
@@ -209,8 +268,7 @@ def directory_hop(targets: DataFrame, pages: DataFrame) -> DataFrame:
                         F.get("phones_tel_first", 0).alias("dir_phone"), "links")
     j = (d.join(page, "website", "left")
          .withColumn("loads", F.coalesce("loads", F.lit(False)))
-         .withColumn("brand", F.when(F.col("loads") & F.col("dir_phone").isNull(),
-                                     F.get(F.filter("links", _brand_link), 0))))
+         .withColumn("brand", brand_site(F.col("dir_phone"))))
     hop = site_and_phone(j.filter(F.col("brand").isNotNull())
                          .select("ord", F.col("brand").alias("website")), pages, "url_first")
     hop = hop.select("ord", F.col("site").alias("_hop_site"), F.col("phone").alias("_hop_phone"))
@@ -222,14 +280,18 @@ def directory_hop(targets: DataFrame, pages: DataFrame) -> DataFrame:
         .otherwise(F.when(F.col("loads"), F.col("dir_phone"))).alias("phone"))
 
 
+def name_slug(name: str) -> Column:
+    """A business name as it may stand in a domain: its letters a to z and digits only."""
+    return F.regexp_replace(F.lower(F.col(name)), "[^a-z0-9]", "")
+
+
 def guess_websites(listings: DataFrame, pages: DataFrame, suffixes=GUESS_SUFFIXES) -> DataFrame:
     """(ord, website): the first ``https://{slug}{suffix}`` that responds for named rows without a website.
 
     Guesses are tried once per distinct slug, then joined back to the listings.
     """
-    slug = F.regexp_replace(F.lower(F.col("name")), "[^a-z0-9]", "")
     rows = (listings.filter(~is_blank("name") & is_blank("website", nan_aware=True))
-            .select("ord", slug.alias("slug")).filter(F.length("slug") >= 4))
+            .select("ord", name_slug("name").alias("slug")).filter(F.length("slug") >= 4))
     slugs = rows.select("slug").distinct()
     cands = slugs.select("slug", F.posexplode(F.array(*[
         F.concat(F.lit("https://"), F.col("slug"), F.lit(s)) for s in suffixes])).alias("priority", "url"))
@@ -296,23 +358,35 @@ def enrichment_stats(enriched: DataFrame) -> DataFrame:
 
 
 def platform_label(host: Column, signatures=PLATFORM_SIGNATURES) -> Column:
+    """The menu platform that a lower-cased host belongs to, whatever its port."""
+    host = F.regexp_replace(host, ":[0-9]*$", "")
     out = F.lit(None).cast("string")
     for sig, label in reversed(signatures):
         out = F.when(host_matches(host, [sig], "suffix"), F.lit(label)).otherwise(out)
     return out
 
 
+def first_platform(refs: Column, page_host: Column) -> Column:
+    """The platform of the first of ``refs`` that belongs to one, resolved against the page's host."""
+    labels = F.transform(refs, lambda r: platform_label(resolve_host(r, page_host)))
+    return F.get(F.filter(labels, lambda label: label.isNotNull()), 0)
+
+
+def page_platform() -> Column:
+    """The platform that a parsed page (request_url, iframes, scripts, links) embeds, loads or links."""
+    refs = F.concat(*[F.coalesce(c, F.array().cast("array<string>")) for c in ("iframes", "scripts", "links")])
+    return first_platform(refs, F.lower(url_authority("request_url")))
+
+
+def website_platform(website: Column) -> Column:
+    return platform_label(F.lower(url_authority(canonical_url(website))))
+
+
 def detect_platforms(targets: DataFrame, pages: DataFrame) -> DataFrame:
     """(ord, platform) from the website's host, else the hosts its landing page embeds or links."""
     def label(sites: DataFrame) -> DataFrame:
         resolved = resolve_sites(sites, pages, "url_first")
-        host = F.lower(url_authority(canonical_url(F.col("website"))))
-        parts = pages.select(F.col("request_url").alias("landing_url"), "iframes", "scripts", "links")
-        j = resolved.join(parts, "landing_url", "left")
-        lhost = F.lower(url_authority(F.col("landing_url")))
-        refs = F.concat(F.coalesce("iframes", F.array()), F.coalesce("scripts", F.array()),
-                        F.coalesce("links", F.array()))
-        hosts = F.concat(F.array(host), F.transform(refs, lambda r: resolve_host(r, lhost)))
-        labels = F.filter(F.transform(hosts, lambda h: platform_label(h)), lambda x: x.isNotNull())
-        return j.select("ord", "website", F.get(labels, 0).alias("platform"))
+        labels = pages.filter("loads").select(F.col("request_url").alias("landing_url"), page_platform().alias("_page"))
+        return (resolved.join(labels, "landing_url", "left")
+                .select("ord", "website", F.coalesce(website_platform(F.col("website")), "_page").alias("platform")))
     return per_site(targets, label, "platform_sites").select("ord", "platform")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +12,24 @@ from dirweave.config import STORED_COLUMNS
 from dirweave.operators import crawl as Cr
 from dirweave.operators import listings as L
 from dirweave.plans.output import report, write_table
+from dirweave.operators.site_rounds import crawl_from_nothing
+from dirweave.session import cut_lineage, run_path
 from dirweave.sources.tables import listings, site_fetches
 
 ENRICHED_COLUMNS = STORED_COLUMNS + ("website_changed", "phone_filled")
 
 
-def crawl_pages(spark: SparkSession, data_dir: str, store: bool = False) -> DataFrame:
-    """Latest parsed response per URL; ``store`` writes it once for jobs that join it repeatedly."""
-    pages = Cr.crawl_pages(site_fetches(spark, data_dir))
-    return write_table(pages, spark, "crawl_pages") if store else pages
+def response_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest response per URL without its body, stored for jobs that join it repeatedly."""
+    return cut_lineage(Cr.latest_heads(site_fetches(spark, data_dir)), "response_heads")
+
+
+def site_pages(spark: SparkSession, data_dir: str, websites: DataFrame, profile: str,
+               heads: DataFrame | None = None) -> DataFrame:
+    """The parsed pages that a crawl of ``websites`` can ask for, written once."""
+    heads = response_heads(spark, data_dir) if heads is None else heads
+    sites = cut_lineage(Cr.crawl_targets(websites).select("website").distinct(), "crawled_websites")
+    return write_table(Cr.site_pages(site_fetches(spark, data_dir), heads, sites, profile), spark, "crawl_pages")
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,18 +38,18 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_phones_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phones of every loading page from tel: links and text together; the first chosen."""
-    return Cr.page_phones(crawl_pages(spark, data_dir), "union")
+    return Cr.page_phones(Cr.crawl_pages(site_fetches(spark, data_dir)), "union")
 
 
 def page_phones_tel_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phones of every loading page, text phones only when no tel: link is valid."""
-    return Cr.page_phones(crawl_pages(spark, data_dir), "tel_first")
+    return Cr.page_phones(Cr.crawl_pages(site_fetches(spark, data_dir)), "tel_first")
 
 
 def _resolve(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
-    pages = crawl_pages(spark, data_dir, store=True)
+    heads = response_heads(spark, data_dir)
     return Cr.per_site(_targets(spark, data_dir),
-                       lambda sites: Cr.resolve_sites(sites, pages, profile), f"resolve_{profile}")
+                       lambda sites: Cr.resolve_sites(sites, heads, profile), f"resolve_{profile}")
 
 
 def resolve_sites_origin_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +63,7 @@ def resolve_sites_url_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_contact_phone(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
-    pages = crawl_pages(spark, data_dir, store=True)
+    pages = site_pages(spark, data_dir, listings(spark, data_dir), profile)
 
     def phones(sites: DataFrame) -> DataFrame:
         resolved = Cr.resolve_sites(sites, pages, profile)
@@ -74,26 +86,67 @@ def first_contact_phone_url_first(spark: SparkSession, data_dir: str) -> DataFra
 
 def directory_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone and site of listings whose website is a directory page, hopping once to a brand site."""
-    return Cr.directory_hop(_targets(spark, data_dir), crawl_pages(spark, data_dir, store=True))
+    on_directory = _targets(spark, data_dir).filter(Cr.on_directory(F.col("website")))
+    return Cr.directory_hop(on_directory, site_pages(spark, data_dir, on_directory, "url_first"))
 
 
 def guess_websites(spark: SparkSession, data_dir: str) -> DataFrame:
     """A responding .com/.org/.net site guessed from the name of listings without a website."""
-    return Cr.guess_websites(listings(spark, data_dir), crawl_pages(spark, data_dir))
+    return Cr.guess_websites(listings(spark, data_dir), response_heads(spark, data_dir))
+
+
+def crawl_sites(spark: SparkSession, listing_rows: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, str]:
+    """Crawl the listings' sites with ``fetch`` and store every answer.
+
+    Returns the answers and the folder of this run, which ``enrich_sites`` takes as ``crawl_dir``.
+    """
+    folder = run_path(spark, "crawled_sites")
+    answers = crawl_from_nothing(listing_rows, fetch, posixpath.join(folder, "rounds"))
+    path = posixpath.join(folder, "site_fetches.parquet")
+    (answers.withColumn("fetched_at", F.coalesce("fetched_at", F.current_timestamp())).write.parquet(path))
+    return spark.read.schema(answers.schema).parquet(path), folder
+
+
+def stored_answers(fetches: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A fetcher that answers from an earlier crawl: each URL's latest stored response."""
+    heads = Cr.latest_heads(fetches).select("request_url", "fetched_at", "digest", "status", "final_url")
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"h.{c}")) for c in ("status", "final_url")]
+    body = F.when(F.col("f.html").isNotNull(), F.xxhash64("f.html"))
+    latest = cut_lineage(
+        fetches.alias("f").join(heads.alias("h"), (F.col("f.request_url") == F.col("h.request_url"))
+                                & (F.col("f.fetched_at") == F.col("h.fetched_at")) & same[0] & same[1]
+                                & body.eqNullSafe(F.col("h.digest")))
+        .select("f.request_url", "f.status", "f.final_url", "f.fetched_at", "f.html")
+        .dropDuplicates(["request_url"]), "latest_responses")
+    return lambda urls: latest.join(urls, F.col("request_url") == F.col("url"), "left_semi")
+
+
+def crawl_listing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl all listings' sites from nothing, with the stored responses as the web.
+
+    One row for each page that some listing needs, with how many listings need it.
+    """
+    answers, _ = crawl_sites(spark, listings(spark, data_dir), stored_answers(site_fetches(spark, data_dir)))
+    return answers.select("request_url", "status", "final_url", "html", "listings")
 
 
 def enrich_sites(spark: SparkSession, data_dir: str, profile: str, guess: bool = False,
-                 name: str | None = None) -> DataFrame:
-    """Listings with websites replaced by their landing address and blank phones filled."""
+                 name: str | None = None, crawl_dir: str | None = None) -> DataFrame:
+    """Listings with websites replaced by their landing address and blank phones filled.
+
+    Pages come from the crawl stored in ``crawl_dir``, by default that of ``data_dir``.
+    """
     name = name or f"enrich_sites_{profile}"
-    pages = crawl_pages(spark, data_dir, store=True)
+    crawl_dir = crawl_dir or data_dir
+    heads = response_heads(spark, crawl_dir)
     base = L.clean_listings(listings(spark, data_dir))
     guessed = None
     if guess:
-        g = Cr.guess_websites(base, pages).select("ord", F.col("website").alias("_guess"))
+        g = Cr.guess_websites(base, heads).select("ord", F.col("website").alias("_guess"))
         base = (base.join(g, "ord", "left")
                 .withColumn("website", F.coalesce("website", "_guess")))
         guessed = F.col("_guess").isNotNull()
+    pages = site_pages(spark, crawl_dir, base, profile, heads)
     enriched = Cr.apply_site_lookup(base, Cr.site_lookup(base, pages, profile))
     if guessed is not None:
         enriched = enriched.withColumn("website_changed", F.col("website_changed") | guessed).drop("_guess")
@@ -124,7 +177,8 @@ def enrichment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu platform of each listing's site from its host or its landing page's embeds and links."""
-    return Cr.detect_platforms(_targets(spark, data_dir), crawl_pages(spark, data_dir, store=True))
+    return Cr.detect_platforms(_targets(spark, data_dir),
+                               site_pages(spark, data_dir, listings(spark, data_dir), "url_first"))
 
 
 def platform_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

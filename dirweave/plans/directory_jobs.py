@@ -16,13 +16,14 @@ from dirweave.operators import pages as P
 from dirweave.operators import search as S
 from dirweave.operators import upsert as U
 from dirweave.operators.ordering import number_rows
+from dirweave.plans.crawl_jobs import site_pages
 from dirweave.plans.feed_jobs import clean_feed
 from dirweave.plans.output import report, write_table
 from dirweave.session import cut_lineage, output_path
 from dirweave.sources.csv_io import write_listings_csv
 from dirweave.sources.fetch import fetch_pages as fetch
 from dirweave.sources.tables import (detail_panels, feed_records, listings, map_pages,
-                                     search_pages, site_fetches)
+                                     search_pages)
 
 DIRECTORY_BUCKETS = 16
 
@@ -94,7 +95,7 @@ def build_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY
     searched = write_table(S.fill_websites(full, picks).drop("website_filled"), spark,
                            "build_directory/searched")
 
-    pages = write_table(Cr.crawl_pages(site_fetches(spark, data_dir)), spark, "build_directory/crawl")
+    pages = site_pages(spark, data_dir, searched, "url_first")
     enriched = Cr.apply_site_lookup(searched, Cr.site_lookup(searched, pages, "url_first"))
     final = enriched.withColumn("phone", normalize_phone("phone", keep_invalid=True))
     out = write_table(final.select(*STORED_COLUMNS, "rec_id", "website_changed", "phone_filled"),

@@ -26,7 +26,7 @@ def read_open_data(spark: SparkSession, json_path: str | None = None,
     """
     if json_path:
         try:
-            records = (spark.read.option("wholetext", "true").text(json_path)
+            records = (spark.read.text(json_path, wholetext=True)
                        .select(F.explode(F.from_json("value", "array<map<string,string>>")).alias("record"))
                        .filter("record is not null"))
             if not records.isEmpty():

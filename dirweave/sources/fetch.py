@@ -3,10 +3,8 @@
 Distinct URLs are grouped by host so one task owns each host: it reuses one
 connection opener, follows redirects, waits ``pause`` seconds between two
 requests to the same host and gives up after ``timeout`` seconds. A failure
-or a status of 400 or more is a miss; once a host cannot be reached, its
-remaining URLs are recorded as misses without further requests. The
-transport is injectable, so the job runs unchanged against a recorded crawl
-or a test double.
+or a status of 400 or more is a miss for that URL alone. The transport is
+injectable, so the job runs unchanged against a recorded crawl or a test double.
 
 Fetching is a side effect: Spark may rerun a task, so write the result once
 (``write_fetches``) and read the stored table afterwards, and keep

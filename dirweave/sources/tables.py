@@ -19,6 +19,8 @@ SCHEMAS = {
     "search_pages": "search_id bigint, query string, searched_at timestamp, html string",
     "site_fetches": ("request_url string, status int, final_url string, fetched_at timestamp, "
                      "html string"),
+    "run_fetches": ("fetch_id bigint, run_no int, request_url string, status int, final_url string, "
+                    "fetched_at timestamp, html string"),
 }
 
 
