@@ -20,8 +20,6 @@ from dirweave.functions.text import clean_value, is_blank
 from dirweave.functions.urls import canonical_url, url_origin
 from dirweave.operators.crawl import brand_site, name_slug, on_directory, parse_responses
 
-_NO_URLS = F.array().cast("array<string>")
-
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often it is used."""
@@ -65,7 +63,7 @@ def _next_step() -> Column:
 
     contact = F.struct(F.lit("contact").alias("phase"), F.array(*[
         F.concat("origin", F.lit(path)) for path in CONTACT_PATHS_URL_FIRST]).alias("todo"), "origin")
-    phase, settled = F.col("phase"), stay(_NO_URLS)
+    phase, settled = F.col("phase"), stay(F.array().cast("array<string>"))
     return (F.when(F.col("phone").isNotNull() & (phase != "guess"), settled)
             .when((phase == "guess") & F.col("responds"), _begin(F.col("request_url")))
             .when(phase == "directory", F.when(F.col("brand").isNotNull(), _begin(F.col("brand"), hop=False)).otherwise(settled))
