@@ -10,6 +10,7 @@ from dirweave.operators import harvest as Hv
 from dirweave.operators import pages as P
 from dirweave.operators.ordering import number_rows
 from dirweave.plans.output import observed, report, write_table
+from dirweave.session import cut_lineage
 from dirweave.sources.tables import map_pages
 
 FRAME = P.FRAME
@@ -110,7 +111,8 @@ def line_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the frame yielding the most line listings (a later frame wins a tie)."""
-    outlines = _outlines(spark, data_dir)
+    # stored, so that the pages are parsed once for both uses
+    outlines = cut_lineage(_outlines(spark, data_dir), "outlines")
     return Hv.best_frames(outlines, Hv.annotated_lines(outlines))
 
 
