@@ -11,7 +11,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from dirweave.llm import components, decontaminate, exact_dedup, mixing, quality, simhash, toxicity
+from dirweave.llm import decontaminate, exact_dedup, mixing, quality, simhash, toxicity
+from dirweave.operators import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, digest string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
