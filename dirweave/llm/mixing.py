@@ -45,20 +45,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
-                most: float = 2.0, seed: int = 7, rows_per_range: int = 50_000) -> DataFrame:
+                most: float = 2.0, seed: int = 7, rows_per_range: int = 50_000,
+                row_id: str = "doc_id") -> DataFrame:
     """Decide how many words the mix takes of each document.
 
     Returns one row for each row of ``docs``: doc_id, source, size (words), source_size, target
     (of its source) and taken. A source is read whole as often as its target allows, then in the
     order of a hash of doc_id and text up to the exact rest; the document at the cut gives its
     first words only. Null texts have no words; null sources form one source. Repeated rows
-    share what is left at the cut.
+    share what is left at the cut. ``row_id`` names the column that is returned in place of doc_id;
+    it has no influence on the order.
 
     The hash range is cut into equal parts of about ``rows_per_range`` documents. Sums per
     part find the part that holds the cut, and only that part is put in order.
     """
     sized = cut_lineage(docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
+        row_id, "source", word_count(F.col("text")).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")), "document-sizes")
     n_ranges = max(1, sized.count() // rows_per_range)
     part = F.floor((F.col("key") / 2.0 ** 64 + 0.5) * n_ranges).alias("part")
@@ -90,5 +92,5 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     extra = (F.when(F.col("key") < F.col("cut"), F.col("size"))
              .when(F.col("key") == F.col("cut"), F.col("at_cut")).otherwise(0))
     return (sized.alias("s").join(decided.alias("p"), same_source)
-            .select("doc_id", "s.source", "size", "source_size", "target",
+            .select(row_id, "s.source", "size", "source_size", "target",
                     (F.col("epochs") * F.col("size") + extra).alias("taken")))

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dirweave.llm import decontaminate, exact_dedup, mixing, quality, simhash, toxicity
 from dirweave.operators import components
 
@@ -181,3 +182,23 @@ def test_quality_on_labels_left_out_of_training(labelled):
     got = quality.score_quality(docs, labels.filter(~left_out)).join(labels.filter(left_out), "doc_id").toPandas()
     for label in (0, 1):
         assert (got[got["quality"] == label]["good"] == label).mean() > 0.95
+
+
+def test_pipeline_judges_rows_and_not_ids(spark, tmp_path):
+    # made-up documents: some have no id, others share one
+    words = [f"w{i}" for i in range(400)]
+    text = lambda n: " ".join(random.Random(n).choices(words, k=60))
+    leak = text(0)
+    rows = [(None, leak), (None, text(1)), (7, leak), (7, text(2)), (None, text(3)), (8, text(4))]
+    frame = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = sorted(t for _, t in rows if t != leak)
+    got = corpus_pipeline.drop_leaks(spark, frame, str(tmp_path))
+    assert got.columns == frame.columns and sorted(r["text"] for r in got.collect()) == clean
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        left = [(r["doc_id"], r["text"]) for r in stage(spark, frame, str(tmp_path)).collect()]
+        assert sorted(t for _, t in left) == sorted([leak, *clean])
+        assert (7, leak) in left  # a document with an id stays rather than one without
+    mixed = corpus_pipeline.mix(spark, frame, str(tmp_path)).collect()
+    want = mixing.mix_sources(frame).filter("taken > 0").collect()
+    assert sorted((r["doc_id"] or 0, r["taken"]) for r in mixed) == sorted((r["doc_id"] or 0, r["taken"]) for r in want)
