@@ -44,23 +44,23 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 16, rounds: int = 2) -> Data
 
     Returns one row for each row of ``docs``: doc_id, keep_id (of its group, the document with
     the most code points, then the smallest doc_id), group_size, kept and text_sha256 (of the
-    text without white space). Null texts count as empty; null doc_ids come last. Of repeated
-    rows with the same doc_id and text, all are kept or none.
+    text without white space). Null texts count as empty; null doc_ids come last. Exactly one row
+    of each group is kept, also where rows repeat a doc_id or have none.
     """
     text = without_space(F.col("text"))
     hashed = cut_lineage(docs.select(
-        "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"),
+        "doc_id", F.monotonically_increasing_id().alias("row"), F.length(F.coalesce("text", F.lit(""))).alias("chars"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
         F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars")).alias("check")),
         "text-digests")
     runs = hashed.select(
         F.pmod(F.spark_partition_id(), F.lit(fan_in ** rounds)).alias("run"), "digest", "check",
         F.struct((-F.col("chars")).alias("less_text"), F.col("doc_id").isNull().alias("no_id"),
-                 "doc_id").alias("best"),
+                 "doc_id", "row").alias("best"),
         F.lit(1).cast("long").alias("copies"))
     groups = merge_runs(runs, fan_in, rounds)
     # a text with very many copies makes one large join partition, which adaptive execution splits
     return (hashed.join(groups, ["digest", "check"])
             .select("doc_id", F.col("best.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
-                    F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"),
+                    (F.col("row") == F.col("best.row")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))

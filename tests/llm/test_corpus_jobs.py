@@ -202,3 +202,10 @@ def test_pipeline_judges_rows_and_not_ids(spark, tmp_path):
     mixed = corpus_pipeline.mix(spark, frame, str(tmp_path)).collect()
     want = mixing.mix_sources(frame).filter("taken > 0").collect()
     assert sorted((r["doc_id"] or 0, r["taken"]) for r in mixed) == sorted((r["doc_id"] or 0, r["taken"]) for r in want)
+
+
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    rows = [(1, "a b"), (1, "a b"), (2, "ab"), (None, "c"), (None, "c"), (3, None), (3, "")]
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert sorted((r["doc_id"] or 0, r["group_size"]) for r in got if r["kept"]) == [(0, 2), (1, 3), (3, 2)]
