@@ -7,8 +7,9 @@ Both are then calibrated on labelled documents they never trained on, and their
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -86,29 +87,20 @@ def calibrate(view: Classifier, x: np.ndarray, y: np.ndarray) -> None:
         view.scale, view.shift = float(max(scale, 0.0) / size), float(shift)
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = 4, share: float = 0.1) -> list[Classifier]:
-    """Train one classifier for each view; ``labels`` holds 0, 1, or -1 where unknown.
+def co_train(views: list[np.ndarray], labels: np.ndarray, surest: Callable, rounds: int = 4) -> list[Classifier]:
+    """Train one classifier for each view on rows labelled 0 or 1.
 
-    A quarter of the labelled rows only calibrate. In each round a view names, for the other one, its
-    surest ``share`` of the unlabelled rows, good and bad ones in the proportion of the labels.
+    A quarter of them only calibrate. In each round ``surest(models, good)``, where good is the share
+    of good labels, gives every view more rows and labels: those that the other view is surest about.
     """
-    known = np.flatnonzero(labels >= 0)
-    tests, train = known[::4], np.setdiff1d(known, known[::4])
-    unknown = np.flatnonzero(labels < 0)
-    good = labels[train].mean() if len(train) else 0.5
-    taught = [dict(zip(train.tolist(), labels[train].tolist(), strict=True)) for _ in views]
-    models: list[Classifier] = []
-    for _ in range(rounds + 1):
-        models = [fit(x[list(t)], np.array(list(t.values()))) for x, t in zip(views, taught, strict=True)]
-        for i, model in enumerate(models):
-            if len(unknown):
-                order = unknown[np.argsort(model.log_odds(views[i][unknown]))]
-                n = int(share * len(unknown))
-                bad_n, good_n = int(n * (1 - good)), int(n * good)
-                other = taught[1 - i]
-                for rows, label in ((order[:bad_n], 0), (order[len(order) - good_n:], 1)):
-                    for row in rows.tolist():
-                        other.setdefault(row, label)
+    tests = np.arange(len(labels)) % 4 == 0
+    good = float(labels[~tests].mean()) if len(labels) > 1 else 0.5
+    taught = [(x[~tests], labels[~tests]) for x in views]
+    for _ in range(rounds):
+        more = surest([fit(*t) for t in taught], good)
+        taught = [(np.vstack([x, new_x]), np.concatenate([y, new_y]))
+                  for (x, y), (new_x, new_y) in zip(taught, more, strict=True)]
+    models = [fit(*t) for t in taught]
     for x, model in zip(views, models, strict=True):
         calibrate(model, x[tests], labels[tests])
     return models
@@ -120,28 +112,88 @@ def _views(f: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.array([page_view(*r) for r in zip(texts, f["lang"], f["source"], strict=True)]).reshape(len(f), -1))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 6_000, most_unlabelled: int = 6_000) -> list[Classifier]:
-    """Co-train on at most ``most_labelled`` and ``most_unlabelled`` documents, those of the smallest hashes."""
-    known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    ids = docs.select("doc_id").filter("doc_id is not null").distinct().join(known, "doc_id", "left")
-    chosen = [ids.filter(of_kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-              for of_kind, n in (("quality is not null", most_labelled), ("quality is null", most_unlabelled))]
-
+def _features(rows: DataFrame, once: bool = False) -> pd.DataFrame:
+    """Both views of rows of (key, quality, text, lang, source), in order of their keys; ``once`` drops copies."""
     def views(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for f in frames:
+            if once:
+                f = f[~f["key"].duplicated() & ~f["key"].isin(seen)]
+                seen.update(f["key"].tolist())
             content, page = _views(f)
-            yield pd.DataFrame({"doc_id": f["doc_id"], "quality": f["quality"].fillna(-1).astype(int),
+            yield pd.DataFrame({"key": f["key"], "quality": f["quality"],
                                 "content": [x.tobytes() for x in content], "page": [x.tobytes() for x in page]})
 
+    found = map_frames(rows.select("key", "quality", "text", "lang", "source"), views,
+                       "key long, quality int, content binary, page binary").toPandas()
+    return (found.drop_duplicates("key") if once else found).sort_values(["key", "quality"])
+
+
+def _arrays(rows: pd.DataFrame, view: str) -> np.ndarray:
+    width = CONTENT if view == "content" else len(page_view("", None, None))
+    return np.array([np.frombuffer(b, np.float32) for b in rows[view]], np.float32).reshape(-1, width)
+
+
+def surest_documents(docs: DataFrame, known: DataFrame, models: list[Classifier], taught: list[np.ndarray],
+                     good: float, most: int, share: float = 0.1) -> pd.DataFrame:
+    """What each view is surest about among all documents without a label.
+
+    ``docs`` holds doc_id, key (of the content, so copies count once), text, lang and source; ``known``
+    the labelled doc_ids; ``taught`` the keys that each view has already learned from the other one.
+    Returns view (the one to teach), key and label: for each view at most ``most`` rows and ``share`` of
+    the documents, good and bad ones in the proportion of the labels.
+    """
+    state = docs.sparkSession.sparkContext.broadcast((models, taught))
+
+    def odds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        models, taught = state.value
+        for f in frames:
+            content, page = (m.log_odds(x) for m, x in zip(models, _views(f), strict=True))
+            yield pd.DataFrame({"doc_id": f["doc_id"], "key": f["key"], "odds_0": page, "odds_1": content,
+                                "new_0": ~f["key"].isin(taught[0]), "new_1": ~f["key"].isin(taught[1])})
+
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    picked = cut_lineage(chosen[0].union(chosen[1]), "quality-sample")
-    sample = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(picked), "doc_id")
-    rows = map_frames(sample, views, f"doc_id {id_type}, quality int, content binary, page binary").toPandas()
-    rows = rows.sort_values(["doc_id", "content"]).sample(frac=1, random_state=3)
-    if rows["quality"].max() < 0 if len(rows) else True:
+    scored = map_frames(docs, odds, f"doc_id {id_type}, key long, odds_0 double, odds_1 double, new_0 boolean, new_1 boolean")
+    free = cut_lineage(scored.join(known.select("doc_id"), "doc_id", "left_anti").drop("doc_id")
+                       .groupBy("key").agg(*(F.max(c).alias(c) for c in ("odds_0", "odds_1", "new_0", "new_1"))),
+                       "quality-odds")
+    n = min(int(share * free.count()), most)
+    picks = [free.filter(f"new_{view}").orderBy(order(f"odds_{view}"), "key").limit(count)
+             .select(F.lit(view).alias("view"), "key", F.lit(label).alias("label"))
+             for view in (0, 1) for label, order, count in ((0, F.asc, int(n * (1 - good))), (1, F.desc, int(n * good)))]
+    return reduce(DataFrame.union, picks).toPandas()
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 6_000, most_taught: int = 6_000,
+                  rounds: int = 4) -> list[Classifier]:
+    """Co-train on labelled documents and on what the views find surest among all others.
+
+    The training data have to fit into memory: at most ``most_labelled`` labelled documents, those of
+    the smallest hashes, and ``most_taught`` others for each view.
+    """
+    known = cut_lineage(labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+                        .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")), "quality-labels")
+    docs = docs.select("doc_id", F.xxhash64("text", "lang", "source").alias("key"), "text", "lang", "source")
+    picked = cut_lineage(docs.select("doc_id").distinct().join(known, "doc_id")
+                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled), "quality-sample")
+    rows = _features(docs.join(F.broadcast(picked), "doc_id")).sample(frac=1, random_state=3)
+    if rows.empty:
         raise ValueError("no labelled documents to learn from")
-    return co_train([np.array([np.frombuffer(b, np.float32) for b in rows[c]]) for c in ("content", "page")],
-                    rows["quality"].to_numpy())
+    names = ("content", "page")
+    taught = [np.empty(0, np.int64) for _ in names]
+
+    def surest(models: list[Classifier], good: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        picks = surest_documents(docs, known, models, taught, good, most_taught // rounds)
+        keys = docs.sparkSession.createDataFrame([(k,) for k in set(picks["key"].tolist())], "key long")
+        found = _features(docs.join(F.broadcast(keys), "key", "left_semi").withColumn("quality", F.lit(-1)), once=True)
+        more = []
+        for view, name in enumerate(names):
+            named = found.merge(picks[picks["view"] == view], on="key")
+            taught[view] = np.concatenate([taught[view], named["key"].to_numpy(np.int64)])
+            more.append((_arrays(named, name), named["label"].to_numpy(int)))
+        return more
+
+    return co_train([_arrays(rows, name) for name in names], rows["quality"].to_numpy(int), surest, rounds)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 import xxhash
@@ -160,7 +161,6 @@ def test_toxicity_on_held_out_labels(labelled, spark):
 
 
 def test_marginals_equal_those_of_a_pass_over_every_token():
-    import numpy as np
     tagger = toxicity.ToxicTagger({}, np.array([-2.0, 1.5, 3.0]), np.array([[0.5, -1.0], [-0.3, 0.8]]), 0.0)
     numbers = [0, 0, 1, 0, 2, 2, 0, 0, 0, 1]
     chances = np.zeros(10)
@@ -209,3 +209,22 @@ def test_one_row_of_each_group_of_copies_is_kept(spark):
     got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(got) == len(rows)
     assert sorted((r["doc_id"] or 0, r["group_size"]) for r in got if r["kept"]) == [(0, 2), (1, 3), (3, 2)]
+
+
+def test_surest_documents_come_from_the_whole_corpus(spark):
+    # both made-up models find longer texts better
+    def longer(width, at):
+        weights = np.zeros(width + 1)
+        weights[at + 1] = 1
+        return quality.Classifier(np.zeros(width), np.ones(width), weights)
+
+    docs = spark.range(9000).selectExpr("id as doc_id", "id as key", "repeat('x', cast(id / 10 as int) + 1) as text",
+                                        "'en' as lang", "'s' as source")
+    models = [quality.Classifier(np.zeros(quality.CONTENT), np.ones(quality.CONTENT), np.zeros(quality.CONTENT + 1)),
+              longer(len(quality.page_view("", None, None)), 0)]
+    known = spark.createDataFrame([(8999,), (0,)], "doc_id long")
+    taught = [np.array([8998, 1]), np.array([], int)]
+    got = quality.surest_documents(docs, known, models, taught, 0.5, most=16)
+    to_content = got[got["view"] == 0]
+    assert set(to_content[to_content["label"] == 1]["key"]) == {*range(8990, 8998)}
+    assert set(to_content[to_content["label"] == 0]["key"]) == {*range(2, 10)}
