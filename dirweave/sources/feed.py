@@ -16,6 +16,26 @@ def _as_records(payload: DataFrame) -> DataFrame:
     return payload.select(F.monotonically_increasing_id().alias("rec_id"), "payload")
 
 
+def _records_by_line(spark: SparkSession, json_path: str) -> DataFrame | None:
+    """The records of an export whose lines each hold whole records; None for other exports.
+
+    Spark splits such a file, so its size has no bound. Every file must open and close its array,
+    or a download that broke off would pass for a whole one.
+    """
+    lines = (spark.read.text(json_path).select("value", F.col("_metadata.file_path").alias("file"))
+             .withColumn("at", F.monotonically_increasing_id())
+             .withColumn("value", F.btrim("value", F.lit(" \t\r"))).filter("value != ''"))
+    bare = F.regexp_replace("value", r"^[\[,]|[\],]$", "")
+    parsed = F.from_json(F.concat(F.lit("["), bare, F.lit("]")), "array<map<string,string>>")
+    files = lines.groupBy("file").agg(
+        F.min_by(F.col("value").startswith("["), "at").alias("opens"),
+        F.max_by(F.col("value").endswith("]"), "at").alias("closes"),
+        F.bool_and(parsed.isNotNull() & ~F.exists(parsed, lambda x: x.isNull())).alias("whole"))
+    if not files.agg(F.bool_and(F.expr("opens and closes and whole"))).first()[0]:
+        return None
+    return lines.select(F.explode(parsed).alias("record"))
+
+
 def read_open_data(spark: SparkSession, json_path: str | None = None,
                    csv_path: str | None = None) -> DataFrame:
     """Feed records from a landed JSON array, or from the CSV export when the JSON is unusable.
@@ -26,9 +46,11 @@ def read_open_data(spark: SparkSession, json_path: str | None = None,
     """
     if json_path:
         try:
-            records = (spark.read.text(json_path, wholetext=True)
-                       .select(F.explode(F.from_json("value", "array<map<string,string>>")).alias("record"))
-                       .filter("record is not null"))
+            records = _records_by_line(spark, json_path)
+            if records is None:  # records run over several lines, so only the whole text can be read
+                records = (spark.read.text(json_path, wholetext=True)
+                           .select(F.explode(F.from_json("value", "array<map<string,string>>")).alias("record"))
+                           .filter("record is not null"))
             if not records.isEmpty():
                 return _as_records(records.select(F.to_json("record").alias("payload")))
         except AnalysisException:

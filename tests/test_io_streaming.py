@@ -193,3 +193,27 @@ def test_feed_export_with_keys_in_two_spellings(spark, tmp_path):
         [(r["name"], r["zip"], r["city"]) for r in got] == [("A", "7001", None), ("B", None, "Ewing")]
     bad = spark.createDataFrame([("{'name':'x'}",), ('{"name":"x"} garbage',), ('{"name":"x"}',), ("[1]",)], "payload string")
     assert [r["parsed"] for r in normalize_records(bad).collect()] == [False, False, True, False]
+
+
+def test_large_feed_export_is_read_in_parallel(spark, tmp_path):
+    from dirweave.sources.feed import read_open_data
+
+    # made-up records, one on each line, as a list and broken off
+    records = [{"name": f"Shop  {i}", "tags": ["a", "b"], "at": {"city": "Ewing]"}} for i in range(3000)]
+    lines = [json.dumps(r) for r in records]
+    (tmp_path / "before.json").write_text("[" + "\n,".join(lines) + "\n]")
+    (tmp_path / "after.json").write_text("[\n" + ",\n".join(lines) + "]\n")
+    (tmp_path / "spread.json").write_text(json.dumps(records, indent=1))
+    (tmp_path / "cut.json").write_text("[" + "\n,".join(lines))
+    (tmp_path / "rows.csv").write_text("name\nfrom csv\n")
+    largest = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name in ("before", "after", "spread"):
+            got = read_open_data(spark, f"{tmp_path}/{name}.json")
+            assert [json.loads(r["payload"])["name"] for r in got.orderBy("rec_id").collect()] == [r["name"] for r in records]
+            assert (got.rdd.getNumPartitions() > 1) == (name != "spread")
+        got = read_open_data(spark, f"{tmp_path}/cut.json", f"{tmp_path}/rows.csv").collect()
+        assert [json.loads(r["payload"])["name"] for r in got] == ["from csv"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", largest)
