@@ -61,8 +61,9 @@ def secret_spans(docs: DataFrame, scope_chars: int = 400) -> DataFrame:
     ordered by start and rank, where KINDS[rank] is the kind and start and end count code
     points, end exclusive. Kinds assign, access and hex are reported always. The parts of a
     credential (user, endpoint, weak) are joined by interval: one is reported when an access
-    identifier, an endpoint and a secret all begin within ``scope_chars`` of it. Null texts count as empty. Rows that repeat a doc_id keep their
-    own spans; null doc_ids are allowed.
+    identifier, an endpoint and a secret all stand within ``scope_chars`` of it. Only text outside
+    the spans counts as distance, so a long part puts none of its neighbours out of reach. Null texts
+    count as empty. Rows that repeat a doc_id keep their own spans; null doc_ids are allowed.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
@@ -73,12 +74,16 @@ def secret_spans(docs: DataFrame, scope_chars: int = 400) -> DataFrame:
     events = found.select("doc_id", "version",
                           F.inline(F.concat(marker, *(_spans(k) for k in PATTERNS))))
 
-    near = (Window.partitionBy("doc_id", "version").orderBy("start")
-            .rangeBetween(-scope_chars, scope_chars))
+    document = Window.partitionBy("doc_id", "version")
+    before = document.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = document.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    near = document.orderBy("outside").rangeBetween(-scope_chars, scope_chars)
     seen = [F.max(F.col("rank").isin([KINDS.index(k) for k in kinds])).over(near)
             for kinds in ROLES.values()]
     certain = F.col("rank") < len(CERTAIN)
     return (events
+            .withColumn("gap", F.greatest(F.lit(0), F.col("start") - F.max("end").over(before)))
+            .withColumn("outside", F.sum("gap").over(so_far))
             .withColumn("linked", certain | (seen[0] & seen[1] & seen[2]))
             .groupBy("doc_id", "version")
             .agg(F.count_if(F.col("rank") == -1).cast("int").alias("copies"),

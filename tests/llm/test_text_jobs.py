@@ -110,3 +110,11 @@ def test_page_texts(spark):
     for i, (_, text) in enumerate(PAGES):
         assert (got[i]["text"], got[i]["n_chars"]) == (text, len(text)), i
     assert extract.extract_pages(frame.limit(0)).count() == 0
+
+
+def test_a_long_part_hides_no_other_part_of_a_credential(spark):
+    token = "Zx9" + "aB3" * 300  # invented, like the names around it
+    texts = [(1, f"login=bob, then {token} at host=db.example.org"),
+             (2, f"login=bob {'w ' * 250}{token} at host=db.example.org")]
+    got = {r["doc_id"]: [secrets.KINDS[s["rank"]] for s in r["spans"]] for r in secrets.secret_spans(docs(spark, texts)).collect()}
+    assert got == {1: ["user", "weak", "endpoint"], 2: []}
