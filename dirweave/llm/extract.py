@@ -39,7 +39,7 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.asides = [-1], [""], [False]
+        self.parents, self.tags, self.asides, self.named = [-1], [""], [False], [False]
         self.open = [0]
         self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, element, is a heading
         self.text: list[str] = []
@@ -77,11 +77,16 @@ class PageLines(HTMLParser):
             return
         at = self.open[-1]
         named = dict(attrs)
-        names = f"{named.get('class') or ''} {named.get('id') or ''}".lower()
         in_article = any(self.tags[e] in ("article", "main") for e in self.open)
+        by_class, by_id = (tag not in ("html", "body", "main", "article")
+                           and bool(ASIDE_NAMES.search((named.get(k) or "").lower())) for k in ("class", "id"))
+        # headings, sections and parts of articles often get their ids from the words of a heading
+        by_id = by_id and tag not in HEADINGS
+        unsure = in_article or tag == "section"
         self.asides.append(self.asides[at] or tag in ASIDE or tag == "header" and not in_article
                            or "hidden" in named or (named.get("role") or "").lower() in ASIDE_ROLES
-                           or tag not in ("html", "body", "main", "article") and bool(ASIDE_NAMES.search(names)))
+                           or by_class or by_id and not unsure)
+        self.named.append(by_id and unsure)
         self.parents.append(at)
         self.tags.append(tag)
         self.open.append(len(self.tags) - 1)
@@ -115,6 +120,23 @@ def content_lines(lines: list[tuple[str, int, int, bool]], sigma: float = 1.0) -
     return smooth >= min(ratio.std(), smooth.max())
 
 
+def without_named_asides(page: PageLines) -> list[tuple[str, int, int, bool]]:
+    """The page's lines without blocks whose ids only may name an aside and that hold mostly thin text."""
+    if not any(page.named):
+        return page.lines
+    chars, dense = np.zeros(len(page.tags)), np.zeros(len(page.tags))
+    for (text, _, at, _), is_dense in zip(page.lines, content_lines(page.lines), strict=True):
+        chars[at] += len(text)
+        dense[at] += len(text) * is_dense
+    for e in range(len(page.tags) - 1, 0, -1):
+        chars[page.parents[e]] += chars[e]
+        dense[page.parents[e]] += dense[e]
+    gone = [False] * len(page.tags)
+    for e in range(1, len(page.tags)):
+        gone[e] = gone[page.parents[e]] or page.named[e] and dense[e] < chars[e] / 2
+    return [line for line in page.lines if not gone[line[2]]]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: one line for each block; empty for a page without text."""
     page = PageLines()
@@ -123,11 +145,12 @@ def main_text(html: str | None) -> str:
         page.rawdata = ""  # the page ends inside a tag
     page.close()
     page.break_line()
-    if not page.lines:
+    lines = without_named_asides(page) if page.lines else []
+    if not lines:
         return ""
     # characters of content below each element, and of headings
     content, headings = np.zeros(len(page.tags)), np.zeros(len(page.tags), int)
-    for (text, _, at, heading), dense in zip(page.lines, content_lines(page.lines), strict=True):
+    for (text, _, at, heading), dense in zip(lines, content_lines(lines), strict=True):
         content[at] += len(text) * dense
         headings[at] += heading
     for e in range(len(page.tags) - 1, 0, -1):
@@ -148,7 +171,7 @@ def main_text(html: str | None) -> str:
     inside = [False] * len(page.tags)
     for e in range(len(page.tags)):
         inside[e] = e == region or e > 0 and inside[page.parents[e]]
-    return "\n".join(text for text, _, at, _ in page.lines if inside[at])
+    return "\n".join(text for text, _, at, _ in lines if inside[at])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -118,3 +118,13 @@ def test_a_long_part_hides_no_other_part_of_a_credential(spark):
              (2, f"login=bob {'w ' * 250}{token} at host=db.example.org")]
     got = {r["doc_id"]: [secrets.KINDS[s["rank"]] for s in r["spans"]] for r in secrets.secret_spans(docs(spark, texts)).collect()}
     assert got == {1: ["user", "weak", "endpoint"], 2: []}
+
+
+def test_ids_made_from_headings_drop_no_article_text():
+    # made-up page
+    text = "Sailors found their way by the stars, the sun and the depth of the water, long before there were maps."
+    page = f"""<article><h1>Ships</h1><p>{text}</p><section id="related-work"><h2 id="navigation-at-sea">Navigation at sea</h2>
+        <p>{text}</p><p>{text}</p></section><p>{text}</p><p>{text}</p><p>{text}</p>
+        <div id="related"><ul><li><a href=a>Boats</a><li><a href=b>Rafts</a><li><a href=c>Oars</a><li><a href=d>Sails</a>
+        <li><a href=e>Ropes</a></ul></div></article>"""
+    assert extract.main_text(page).split("\n") == ["Ships", text, "Navigation at sea", *[text] * 5]
