@@ -162,10 +162,10 @@ def main_text(html: str | None) -> str:
     if content[region] < content[0] / 2:
         region = 0
     if region == 0:
-        # go down while one element holds nearly all content and no heading stays outside
+        # go down while one element holds all content and no heading stays outside
         for e in range(1, len(page.tags)):
             if (page.parents[e] == region and page.tags[e] in BLOCKS - HEADINGS - {"p", "li"}
-                    or page.tags[e] in ("html", "body")) and content[e] >= 0.8 * content[region] \
+                    or page.tags[e] in ("html", "body")) and content[e] == content[region] \
                     and headings[e] == headings[region]:
                 region = e
     inside = [False] * len(page.tags)

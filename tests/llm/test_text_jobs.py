@@ -128,3 +128,11 @@ def test_ids_made_from_headings_drop_no_article_text():
         <div id="related"><ul><li><a href=a>Boats</a><li><a href=b>Rafts</a><li><a href=c>Oars</a><li><a href=d>Sails</a>
         <li><a href=e>Ropes</a></ul></div></article>"""
     assert extract.main_text(page).split("\n") == ["Ships", text, "Navigation at sea", *[text] * 5]
+
+
+def test_text_around_a_long_list_stays():
+    # made-up page without an article element
+    intro, end = "These are the steps that you need to follow for it.", "After that you are done and can use it at once."
+    steps = [f"Step {i}: turn the handle slowly until you hear that it has closed." for i in range(20)]
+    page = f"<body><p>{intro}</p><ol>{''.join(f'<li>{s}</li>' for s in steps)}</ol><p>{end}</p></body>"
+    assert extract.main_text(page).split("\n") == [intro, *steps, end]
