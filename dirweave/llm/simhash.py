@@ -4,7 +4,7 @@ Fingerprints within the radius agree on some of the blocks they are cut into, so
 a bucket of those blocks. Each bucket is searched with a BK-tree: a node's children are keyed
 by their distance to it, and a search follows only the edges that can lead into the radius.
 Large buckets are cut into shards with a tree each, and a shard's tree is searched for the
-fingerprints of the other shards.
+fingerprints of the other shards, one shard of them at a time.
 """
 
 from __future__ import annotations
@@ -77,8 +77,8 @@ class BKTree:
 def shard_links(members: list[int], visitors: list[int], radius: int) -> Iterator[tuple[int, int]]:
     """Links that join all fingerprints of a shard and its visitors that connect through members.
 
-    Every pair within the radius with a member in it ends up connected, by at most one link for
-    each fingerprint instead of one for each pair.
+    Every member within the radius of a visitor ends up connected to it, by at most one link for each
+    fingerprint instead of one for each pair. Without visitors, members are connected to each other.
     """
     tree, leader = BKTree(), {}
 
@@ -91,8 +91,9 @@ def shard_links(members: list[int], visitors: list[int], radius: int) -> Iterato
     for inside, values in ((True, members), (False, visitors)):
         for value in values:
             leader.setdefault(value, value)
-            for near in tree.within(value, radius):
-                leader[lead(near)] = lead(value)
+            if not (inside and visitors):
+                for near in tree.within(value, radius):
+                    leader[lead(near)] = lead(value)
             if inside:
                 tree.add(value)
     return ((x, lead(x)) for x in leader if lead(x) != x)
@@ -109,10 +110,11 @@ def _signed(x: int) -> int:
     return x - (1 << BITS) if x >> (BITS - 1) else x
 
 
-def fingerprint_links(prints: DataFrame, radius: int, shard_rows: int = 20_000) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within ``radius`` bits of each other.
+def shard_blocks(prints: DataFrame, radius: int, shard_rows: int) -> DataFrame:
+    """Every comparison of two shards of a bucket, or of a shard with itself, as a block of rows.
 
-    ``prints`` holds distinct fingerprints as column fp.
+    Returns mask, bucket, shard (whose members the block's tree holds), guest (whose fingerprints
+    visit it), visits and fp. A block has two shards at most, however large its bucket is.
     """
     masks = F.array(*(F.struct(F.lit(n).alias("mask"), F.lit(_signed(m)).cast("long").alias("bits"))
                       for n, m in _bucket_keys(radius, radius + 2)))
@@ -120,21 +122,29 @@ def fingerprint_links(prints: DataFrame, radius: int, shard_rows: int = 20_000)
               .select("fp", "mask", F.col("fp").bitwiseAND(F.col("bits")).alias("bucket")))
     sizes = (placed.groupBy("mask", "bucket").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
              .withColumn("shards", F.ceil(F.col("rows") / shard_rows).cast("int")))
-    own = F.pmod(F.xxhash64("fp"), F.col("shards")).cast("int")
-    # a fingerprint is a member of its own shard and visits the shards before it
-    sharded = (placed.join(sizes, ["mask", "bucket"])
-               .withColumn("own", own)
-               .select("fp", "mask", "bucket", "own", F.explode(F.sequence(F.lit(0), "own")).alias("shard"))
-               .withColumn("visits", F.col("shard") != F.col("own"))
-               .repartition("mask", "bucket", "shard")
-               .sortWithinPartitions("mask", "bucket", "shard", "visits", "fp"))
+    # a fingerprint visits the shards before its own, and is a member where its own and later ones visit
+    return (placed.join(sizes, ["mask", "bucket"])
+            .withColumn("own", F.pmod(F.xxhash64("fp"), F.col("shards")).cast("int"))
+            .select("fp", "mask", "bucket", "own", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("other"))
+            .select("mask", "bucket", F.least("own", "other").alias("shard"), F.greatest("own", "other").alias("guest"),
+                    (F.col("other") < F.col("own")).alias("visits"), "fp"))
+
+
+def fingerprint_links(prints: DataFrame, radius: int, shard_rows: int = 20_000) -> DataFrame:
+    """Links (a, b) that connect all fingerprints within ``radius`` bits of each other.
+
+    ``prints`` holds distinct fingerprints as column fp.
+    """
+    block = ["mask", "bucket", "shard", "guest"]
+    sharded = (shard_blocks(prints, radius, shard_rows)
+               .repartition(*block).sortWithinPartitions(*block, "visits", "fp"))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for f in frames for row in zip(
-            f["mask"].tolist(), f["bucket"].tolist(), f["shard"].tolist(), f["visits"].tolist(),
+            *(f[c].tolist() for c in (*block, "visits")),
             f["fp"].to_numpy().astype(np.uint64).tolist(), strict=True))
         found: list[tuple[int, int]] = []
-        for _, shard in groupby(rows, key=lambda r: r[:3]):
+        for _, shard in groupby(rows, key=lambda r: r[:4]):
             sides: dict[bool, list[int]] = {False: [], True: []}
             for *_, visits, fp in shard:
                 sides[visits].append(fp)

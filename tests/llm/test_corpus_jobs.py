@@ -211,6 +211,13 @@ def test_one_row_of_each_group_of_copies_is_kept(spark):
     assert sorted((r["doc_id"] or 0, r["group_size"]) for r in got if r["kept"]) == [(0, 2), (1, 3), (3, 2)]
 
 
+def test_no_block_of_a_large_bucket_holds_more_than_two_shards(spark):
+    # fingerprints that differ in their lowest bits only share most buckets
+    blocks = simhash.shard_blocks(spark.range(2000).withColumnRenamed("id", "fp"), 2, shard_rows=100)
+    rows = blocks.groupBy("mask", "bucket", "shard", "guest").count().agg(F.max("count")).first()[0]
+    assert rows < 2 * 150
+
+
 def test_surest_documents_come_from_the_whole_corpus(spark):
     # both made-up models find longer texts better
     def longer(width, at):
