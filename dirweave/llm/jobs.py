@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dirweave.llm import decontaminate, exact_dedup, extract, mixing, quality, secrets, simhash, tokens, toxicity
+from dirweave.llm import (bpe, decontaminate, exact_dedup, extract, mixing, quality, secrets, simhash, tokens, toxicity,
+                          whitening)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract.extract_pages(table(spark, data_dir, "pages"))
+
+
+def coding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return bpe.coding_digests(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the leading directions, each scaled to variance one."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
