@@ -28,30 +28,22 @@ KINDS = tuple(PATTERNS)
 ROLES = {"access": ("access", "user"), "endpoint": ("endpoint",), "secret": ("assign", "hex", "weak")}
 
 
-def _spans(kind: str) -> Column:
-    """The matches of a kind as an array of (start, rank, end) in code points.
+def _matches(kind: str) -> Column:
+    """The matches of a kind as an array of (rank, place, gap, length, kept).
 
-    Splitting a text at its matches gives the gaps between them; start and end follow
-    from the lengths of gaps and matches.
+    Splitting a text at its matches gives the gaps between them. Lengths are enough to
+    find where a match stands: it ends after all gaps and matches up to it.
     """
-    found = F.col(f"found_{kind}")
-    steps = F.arrays_zip(F.split("text", PATTERNS[kind], -1).alias("gap"), found.alias("match"))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-
-    def step(acc, x):
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-        kept = x["match"].isNotNull()
-        if kind == "assign":
-            kept &= F.length(F.regexp_extract(x["match"], ASSIGNED, 2)) >= 6
-        return F.struct(F.coalesce(end, acc["at"]).alias("at"),
-                        F.when(kept, F.concat(acc["spans"], F.array(span)))
-                        .otherwise(acc["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.size(found) > 0,
-                  F.aggregate(steps, start, step, lambda acc: acc["spans"])).otherwise(empty)
+    pattern = F.lit(PATTERNS[kind])
+    steps = F.arrays_zip(F.split("text", PATTERNS[kind], -1).alias("gap"),
+                         F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"))
+
+    def step(x: Column, place: Column) -> Column:
+        kept = F.length(F.regexp_extract(x["match"], ASSIGNED, 2)) >= 6 if kind == "assign" else F.lit(True)
+        return F.struct(F.lit(KINDS.index(kind)).alias("rank"), place.alias("place"), F.length(x["gap"]).alias("gap"),
+                        F.length(x["match"]).alias("length"), kept.alias("kept"))
+
+    return F.transform(F.filter(steps, lambda x: x["match"].isNotNull()), step)
 
 
 def secret_spans(docs: DataFrame, scope_chars: int = 400) -> DataFrame:
@@ -66,15 +58,19 @@ def secret_spans(docs: DataFrame, scope_chars: int = 400) -> DataFrame:
     count as empty. Rows that repeat a doc_id keep their own spans; null doc_ids are allowed.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
-    found = rows.withColumns({f"found_{k}": F.regexp_extract_all("text", F.lit(p), F.lit(0))
-                              for k, p in PATTERNS.items()})
-    # a marker in front keeps documents without spans and counts repeated rows
-    marker = F.array(F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("rank"), F.lit(-1).alias("end")))
-    events = found.select("doc_id", "version",
-                          F.inline(F.concat(marker, *(_spans(k) for k in PATTERNS))))
-
-    document = Window.partitionBy("doc_id", "version")
+    # Rows that repeat an id and its text are counted where they are read, so many of them make no large group.
+    copy = ["doc_id", "version", "part"]
+    rows = docs.select("doc_id", F.xxhash64(text).alias("version"), F.spark_partition_id().alias("part"), text.alias("text"))
+    # a marker in front keeps documents without spans
+    marker = F.array(F.struct(F.lit(-1).alias("rank"), F.lit(0).alias("place"), F.lit(0).alias("gap"),
+                              F.lit(0).alias("length"), F.lit(True).alias("kept")))
+    matches = rows.select(*copy, F.inline(F.concat(marker, *map(_matches, PATTERNS))))
+    matches = matches.groupBy(*matches.columns).agg(F.count(F.lit(1)).alias("copies")).repartition(*copy)
+
+    document = Window.partitionBy(*copy)
+    of_kind = Window.partitionBy(*copy, "rank").orderBy("place")
+    events = (matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_kind).cast("int"))
+              .withColumn("start", F.col("end") - F.col("length")).filter("kept"))
     before = document.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     so_far = document.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
     near = document.orderBy("outside").rangeBetween(-scope_chars, scope_chars)
@@ -85,8 +81,8 @@ def secret_spans(docs: DataFrame, scope_chars: int = 400) -> DataFrame:
             .withColumn("gap", F.greatest(F.lit(0), F.col("start") - F.max("end").over(before)))
             .withColumn("outside", F.sum("gap").over(so_far))
             .withColumn("linked", certain | (seen[0] & seen[1] & seen[2]))
-            .groupBy("doc_id", "version")
-            .agg(F.count_if(F.col("rank") == -1).cast("int").alias("copies"),
+            .groupBy(*copy)
+            .agg(F.max("copies").cast("int").alias("copies"),
                  F.array_sort(F.collect_set(F.when(
                      F.col("linked") & (F.col("rank") >= 0), F.struct("start", "rank", "end"))))
                  .alias("spans"))
@@ -107,9 +103,10 @@ def secret_report(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["rank"]), s["start"], s["end"])), ",")
 
-    count = [F.size(F.filter("spans", lambda s, r=r: s["rank"] == r)).cast("long").alias(f"n_{k}")
-             for r, k in enumerate(CERTAIN)]
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *count,
+        "doc_id", *map(count, CERTAIN),
         F.sha2(written(F.filter("spans", lambda s: s["rank"] < len(CERTAIN))), 256).alias("base_sha256"),
         written("spans").alias("spans"))
