@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import pytest
 
@@ -136,3 +137,49 @@ def test_text_around_a_long_list_stays():
     steps = [f"Step {i}: turn the handle slowly until you hear that it has closed." for i in range(20)]
     page = f"<body><p>{intro}</p><ol>{''.join(f'<li>{s}</li>' for s in steps)}</ol><p>{end}</p></body>"
     assert extract.main_text(page).split("\n") == [intro, *steps, end]
+
+
+def test_secret_report_counts_and_digests(spark, sf01):
+    made_up = [  # invented credentials
+        "ab12" * 6 + " then " + "cd34" * 7 + " AKIA" + "B" * 16 + " token=abcdef99", "token=ab " + "AKIA" + "C" * 18, None, ""]
+    stored = [r["text"] for r in spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("text").collect()]
+    texts = [*enumerate(made_up + stored), (0, made_up[0]), (None, made_up[0]), (None, None), (None, None)]
+    got = secrets.secret_report(docs(spark, texts)).collect()
+    assert sorted((str(r["doc_id"]), r["n_assign"], r["n_access"], r["n_hex"], r["base_sha256"]) for r in got) == sorted(
+        (str(i), *(sum(s[1] == rank for s in spans) for rank in range(3)),
+         sha(",".join(f"{secrets.KINDS[rank]}:{start}:{end}" for start, rank, end in spans)))
+        for i, spans in ((i, base_spans(text or "")) for i, text in texts))
+    assert secrets.secret_report(docs(spark, [])).count() == 0
+
+
+def test_many_secrets_in_one_text(spark):
+    text = " ".join(["0f1e2d3c4b5a69788796a5b4"] * 100_000)  # made up
+    assert secrets.secret_report(docs(spark, [(1, text)])).first()["n_hex"] == 100_000
+
+
+HARBOUR = "The harbour was quiet in the morning, and the boats lay side by side while the tide went out."
+HILLS = "Another story began in the hills, where the road was narrow and the winter came early each year."
+MENU = "<nav><a href=a>Home</a><a href=b>News</a></nav>"
+BESIDE = "<div class=sidebar><ul><li><a href=a>One</a><li><a href=b>Read more</a></ul></div>"
+
+
+@pytest.mark.parametrize("page,lines", [  # made-up layouts
+    (f"<body>{MENU}<article>{f'<p>{HARBOUR}</p>' * 6}</article><article>{f'<p>{HILLS}</p>' * 4}</article></body>",
+     [HARBOUR] * 6 + [HILLS] * 4),
+    (f"<body>{MENU}<div class='content-sidebar-wrap'><article><p>{HARBOUR}</p><p>{HILLS}</p></article>{BESIDE}</div></body>",
+     [HARBOUR, HILLS]),
+    (f"<body><div class='page has-sidebar'>{MENU}<div><h1>Title</h1><p>{HARBOUR}</p><p>{HILLS}</p></div>{BESIDE}</div></body>",
+     ["Title", HARBOUR, HILLS]),
+    (f"<body><form action=x>{MENU}<article><p>{HARBOUR}</p><p>{HILLS}</p></article>{BESIDE}</form></body>", [HARBOUR, HILLS]),
+    (f"<body><article><h1>Title</h1><p>{HARBOUR}</p></article><section class=comments><article class=comment>"
+     f"{f'<p>{HILLS}</p>' * 3}</article>{f'<p>{HILLS}</p>' * 9}</section></body>", ["Title", HARBOUR]),
+], ids=["two articles", "wrapper named sidebar", "page named sidebar", "form around the page", "long comments"])
+def test_blocks_that_hold_the_content_stay(page, lines):
+    assert extract.main_text(page).split("\n") == lines
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    began = time.process_time()
+    assert extract.main_text("<div>x " * 100_000).count("x") == 100_000
+    extract.main_text("<b>x <p>" * 50_000 + "</i></div></td>" * 50_000)
+    assert time.process_time() - began < 60  # a second or two for each; minutes if it grew with the square
