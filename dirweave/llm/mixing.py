@@ -49,8 +49,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
                 row_id: str = "doc_id") -> DataFrame:
     """Decide how many words the mix takes of each document.
 
-    Returns one row for each row of ``docs``: doc_id, source, size (words), source_size, target
-    (of its source) and taken. A source is read whole as often as its target allows, then in the
+    Returns one row for each row of ``docs``: doc_id, size (words), source_size, target
+    (of its source), taken and source. A source is read whole as often as its target allows, then in the
     order of a hash of doc_id and text up to the exact rest; the document at the cut gives its
     first words only. Null texts have no words; null sources form one source. Repeated rows
     share what is left at the cut. ``row_id`` names the column that is returned in place of doc_id;
@@ -92,5 +92,5 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     extra = (F.when(F.col("key") < F.col("cut"), F.col("size"))
              .when(F.col("key") == F.col("cut"), F.col("at_cut")).otherwise(0))
     return (sized.alias("s").join(decided.alias("p"), same_source)
-            .select(row_id, "s.source", "size", "source_size", "target",
-                    (F.col("epochs") * F.col("size") + extra).alias("taken")))
+            .select(row_id, "size", "source_size", "target",
+                    (F.col("epochs") * F.col("size") + extra).alias("taken"), "s.source"))
