@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,32 +21,39 @@ from dirweave.operators.ordering import number_rows
 from dirweave.plans.crawl_jobs import site_pages
 from dirweave.plans.feed_jobs import clean_feed
 from dirweave.plans.output import report, write_table
-from dirweave.session import cut_lineage, output_path
-from dirweave.sources.csv_io import write_listings_csv
+from dirweave.session import cut_lineage, run_path
+from dirweave.sources.csv_io import write_csv
 from dirweave.sources.fetch import fetch_pages as fetch
+from dirweave.sources.published import publish
 from dirweave.sources.tables import (detail_panels, feed_records, listings, map_pages,
                                      search_pages)
 
-DIRECTORY_BUCKETS = 16
-
 
 def _feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_feed(feed_records(spark, data_dir))
 
 
-def upsert_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY_BUCKETS) -> DataFrame:
-    """Merge the cleaned feed into the deduplicated listing table, rewriting only touched buckets."""
-    path = output_path(spark, "directory")
-    target = L.dedupe_first(L.valid_listings(L.clean_listings(listings(spark, data_dir))),
-                            ("name", "street", "city"))
-    U.write_directory(target.select(*STORED_COLUMNS), path, buckets)
-    counts = U.upsert_directory(spark, path, _feed_source(spark, data_dir), buckets,
-                                output_path(spark, "directory_staging"))
-    report(spark, "upsert_directory", counts)
-    return U.read_directory(spark, path)
+def _digest(text: str) -> str:
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+def upsert_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the cleaned feed into the deduplicated listing table, writing only touched buckets.
+
+    Each input folder has a directory of its own. It is made from the listings once, and anew when
+    their table has changed; later runs only merge the feed into it.
+    """
+    name = f"directory/{_digest(data_dir)}"
+    stored = listings(spark, data_dir)
+    rows, sums = stored.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*stored.columns).cast("decimal(38,0)"))).first()
+    if U.directory_seed(spark, name) != f"{rows}:{sums}":
+        target = L.dedupe_first(L.valid_listings(L.clean_listings(stored)), ("name", "street", "city"))
+        U.create_directory(spark, name, target.select(*STORED_COLUMNS), seed=f"{rows}:{sums}")
+    report(spark, "upsert_directory", U.upsert_directory(spark, name, _feed_source(spark, data_dir)))
+    return U.read_directory(spark, name)
 
 
-def build_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY_BUCKETS) -> DataFrame:
+def build_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole directory end to end.
 
     1. Harvest map cards (tagged R/M by section) and add them after the stored
@@ -70,11 +79,10 @@ def build_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY
         "website", F.lit(None).cast("string").alias("phone"), "source", "category")
     rows = L.dedupe_first(L.valid_listings(base.unionByName(card_rows)), ("name", "street", "city"))
 
-    path = output_path(spark, "build_directory", "directory")
-    U.write_directory(rows.select(*STORED_COLUMNS), path, buckets)
-    merged = U.upsert_directory(spark, path, _feed_source(spark, data_dir), buckets,
-                                output_path(spark, "build_directory", "staging"))
-    directory = U.read_directory(spark, path)
+    name = f"build_directory/merged-{_digest(data_dir)}"
+    U.create_directory(spark, name, rows.select(*STORED_COLUMNS))
+    merged = U.upsert_directory(spark, name, _feed_source(spark, data_dir))
+    directory = U.read_directory(spark, name)
 
     card_contacts = Hv.latest_per_key(Hv.card_contact_rows(
         P.extract_cards(outlines), "loose", normalize=True))
@@ -100,7 +108,9 @@ def build_directory(spark: SparkSession, data_dir: str, buckets: int = DIRECTORY
     final = enriched.withColumn("phone", normalize_phone("phone", keep_invalid=True))
     out = write_table(final.select(*STORED_COLUMNS, "rec_id", "website_changed", "phone_filled"),
                       spark, "build_directory/final", order_by="ord")
-    write_listings_csv(out, output_path(spark, "build_directory", "csv"))
+    csv = run_path(spark, "build_directory/csv")
+    write_csv(out, csv)
+    publish(spark, "build_directory/csv", [csv])
     stats = Cr.enrichment_stats(out).first().asDict()
     stats.update(merged)
     report(spark, "build_directory", stats)

@@ -36,8 +36,7 @@ def ingest_open_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = feed_records(spark, data_dir)
     parsed = normalize_records(records)
-    (parsed.filter(~F.col("parsed")).select("rec_id", "batch_no", "received_at", "payload")
-     .write.mode("overwrite").parquet(_quarantine_path(spark)))
+    write_table(parsed.filter(~F.col("parsed")).select("rec_id", "batch_no", "received_at", "payload"), spark, "feed_quarantine")
     rows = parsed.withColumn("source", F.lit(FEED_SOURCE))
     counted, obs = observed(rows, "feed_ingest", rows_read=F.count(F.lit(1)),
                             rows_valid=F.count_if(usable_feed_row()))
@@ -52,12 +51,6 @@ def ingest_open_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _quarantine_path(spark: SparkSession) -> str:
-    from dirweave.session import output_path
-
-    return output_path(spark, "feed_quarantine")
-
-
 def feed_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct feed businesses with a clean phone and a canonical website."""
     kept = clean_feed(feed_records(spark, data_dir))

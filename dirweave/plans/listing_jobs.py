@@ -17,6 +17,7 @@ from dirweave.functions.urls import (bare_domain, canonical_url, host_matches, u
                                      url_origin)
 from dirweave.operators import listings as L
 from dirweave.sources.csv_io import write_listings_csv
+from dirweave.sources.published import publish
 from dirweave.sources.tables import listings, read_table
 from dirweave.session import run_path
 
@@ -140,9 +141,14 @@ def contact_frontier(spark: SparkSession, data_dir: str,
 
 
 def export_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the listing table as one headed CSV in the fixed column order and ord order."""
+    """Write the listing table as one headed CSV in the fixed column order and ord order.
+
+    It becomes the current ``listings_export``; earlier exports stay readable in their own folders.
+    """
     df = listings(spark, data_dir).select("ord", *LISTING_COLUMNS)
-    write_listings_csv(df, run_path(spark, "listings_export"))
+    path = run_path(spark, "listings_export")
+    write_listings_csv(df, path)
+    publish(spark, "listings_export", [path])
     return df
 
 
@@ -180,7 +186,10 @@ def regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     A business is new in the month (UTC) in which it was first harvested. Months without new
     businesses have a row too, up to the latest month of the listing table.
     """
-    stored = read_table(spark, data_dir, "listings", "name", "street", "city", "harvested_at")
+    # days since 1970 don't depend on the session's time zone
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("harvested_at") / 86400).cast("int"))
+    stored = (read_table(spark, data_dir, "listings", "name", "street", "city", "harvested_at")
+              .withColumn("harvested_at", day))
     named = stored.filter(~is_blank("name") & ~is_blank("city"))
     first = (named.groupBy(*(key_part(c).alias(c) for c in ("name", "street", "city")))
              .agg(F.min("harvested_at").alias("first")))

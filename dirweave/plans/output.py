@@ -8,12 +8,13 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from dirweave.session import run_path
+from dirweave.sources.published import publish
 
 log = logging.getLogger("dirweave")
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, order_by: str | None = None) -> DataFrame:
-    """Write this run's Parquet table ``name`` under the output folder and read it back.
+    """Write this run's Parquet table, publish it as the current ``name`` and read it back.
 
     Reading the written table back gives later steps a short lineage and makes
     a rerun after a lost executor start from stored data.
@@ -23,6 +24,7 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, order_by: str | N
         # a distributed range sort: files hold consecutive, ordered runs of rows
         df = df.orderBy(order_by)
     df.write.parquet(path)
+    publish(spark, name, [path])
     return spark.read.schema(df.schema).parquet(path)
 
 

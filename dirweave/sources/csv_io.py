@@ -41,3 +41,8 @@ def write_listings_csv(df: DataFrame, path: str, order_column: str = "ord") -> N
     """
     (df.repartition(1).sortWithinPartitions(order_column).select(*LISTING_COLUMNS)
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write headed CSV files in the fixed column order, one for each part of ``df``, at the new folder ``path``."""
+    df.select(*LISTING_COLUMNS).write.options(**CSV_OPTIONS).csv(path)
