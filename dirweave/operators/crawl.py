@@ -10,6 +10,8 @@ the crawl side holds one row per URL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +70,17 @@ def crawl_pages(fetches: DataFrame, heads: DataFrame | None = None) -> DataFrame
     page is parsed.
     """
     heads = latest_heads(fetches) if heads is None else heads
-    kept = ["status", "final_url", "loads"]
-    chosen = heads.filter("loads").select("request_url", "fetched_at", "digest", *kept)
-    bodies = (fetches.select("request_url", "fetched_at", "html", F.xxhash64("html").alias("digest"))
-              .join(chosen, ["request_url", "fetched_at", "digest"]))
     # a response that was stored twice is parsed twice, and one copy of its parts kept
-    parsed = parse_responses(bodies.select("request_url", *kept, "html")).dropDuplicates(["request_url"])
-    return parsed.unionByName(heads.filter("not loads").select("request_url", *kept), allowMissingColumns=True)
+    parsed = parse_responses(page_bodies(fetches, heads)).dropDuplicates(["request_url"])
+    return parsed.unionByName(heads.filter("not loads").select("request_url", "status", "final_url", "loads"),
+                              allowMissingColumns=True)
+
+
+def page_bodies(fetches: DataFrame, heads: DataFrame, *keep: str) -> DataFrame:
+    """The stored responses that ``heads`` describe, with their bodies and the columns ``keep`` of ``heads``."""
+    chosen = heads.filter("loads").select("request_url", "fetched_at", "digest", "status", "final_url", "loads", *keep)
+    return (fetches.select("request_url", "fetched_at", "html", F.xxhash64("html").alias("digest"))
+            .join(chosen, ["request_url", "fetched_at", "digest"]))
 
 
 def _tries(websites: DataFrame, profile: str) -> DataFrame:
@@ -97,30 +103,31 @@ def _asked(websites: DataFrame, heads: DataFrame, profile: str) -> DataFrame:
     return heads.join(urls, F.col("request_url") == F.col("url"), "left_semi")
 
 
-def site_pages(fetches: DataFrame, heads: DataFrame, websites: DataFrame, profile: str) -> DataFrame:
-    """Parsed pages, as ``crawl_pages`` gives them, that a crawl of ``websites`` can ask for.
+def site_pages(fetches: DataFrame, heads: DataFrame, websites: DataFrame, profile: str,
+               parse: Callable[[DataFrame, DataFrame], DataFrame] = crawl_pages) -> DataFrame:
+    """Parsed pages, as ``parse`` gives them, that a crawl of ``websites`` can ask for.
 
     URL-first crawls also get the pages of the brand sites that directory pages lead to.
     """
     asked = _asked(websites, heads, profile)
-    pages = cut_lineage(crawl_pages(fetches, asked), "site_pages")
+    pages = cut_lineage(parse(fetches, asked), "site_pages")
     if profile == "origin_first":
         return pages
     brands = (pages.filter(on_directory(F.col("request_url")))
               .select(brand_site(F.get("phones_tel_first", 0)).alias("website"))
               .filter(F.col("website").isNotNull()).distinct())
     more = _asked(brands, heads, profile).join(pages, "request_url", "left_anti")
-    return pages.unionByName(crawl_pages(fetches, more))
+    return pages.unionByName(parse(fetches, more), allowMissingColumns=True)
 
 
-def parse_responses(latest: DataFrame) -> DataFrame:
-    """Parse chosen responses (request_url, status, final_url, html, loads) into page parts and phones."""
+def parse_responses(latest: DataFrame, *keep: str) -> DataFrame:
+    """Parse chosen responses (request_url, status, final_url, html, loads) into page parts and phones; ``keep`` columns carried."""
     body = latest.withColumn("html", F.when(F.col("loads"), F.col("html")))
-    parts = document_parts(body, ("request_url", "status", "final_url", "loads"))
+    parts = document_parts(body, ("request_url", *keep, "status", "final_url", "loads"))
     tel = _valid(F.filter("links", lambda h: h.startswith("tel:")))
     text = _valid(F.regexp_extract_all(F.concat_ws(" ", "lines"), F.lit(PHONE_PATTERN), 0))
     return parts.select(
-        "request_url", "status", "final_url", "loads", "links", "iframes", "scripts",
+        "request_url", *keep, "status", "final_url", "loads", "links", "iframes", "scripts",
         F.when(F.col("loads"), F.array_distinct(F.concat(tel, text))).alias("phones_union"),
         F.when(F.col("loads"), F.array_distinct(F.when(F.size(tel) > 0, tel).otherwise(text)))
         .alias("phones_tel_first"))

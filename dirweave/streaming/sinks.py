@@ -1,9 +1,9 @@
-"""Idempotent micro-batch sinks and work queues for restartable jobs.
+"""Sinks of restartable jobs.
 
-Each micro-batch writes its rows to ``<dir>/batch=<id>``, replacing that
-folder, so a batch replayed after a failure overwrites its own earlier
-attempt and is never counted twice. Readers fold the batch folders into the
-current table with an aggregation.
+A micro-batch writes its rows to ``<dir>/batch=<id>``, replacing that folder, so a batch replayed
+after a failure overwrites its own earlier attempt and is never counted twice. Jobs whose rows
+are costly save them in small groups instead: a task handles one group, and its file stays as soon as the task
+ends, whatever becomes of the others. A run that was stopped leaves out what is saved.
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dirweave.operators.ordering import number_rows
+from dirweave.sources.published import hadoop_path
+
+GROUP = "_group"
+
 
 def batch_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each (transformed) batch to its own folder."""
@@ -23,29 +28,26 @@ def batch_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame]
     return write
 
 
-def has_batches(spark: SparkSession, out_dir: str) -> bool:
-    """Whether any micro-batch output exists under ``out_dir``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return False
-    return any(st.getPath().getName().startswith("batch=") for st in fs.listStatus(path))
+def in_groups(df: DataFrame, size: int, order: str) -> tuple[DataFrame, int]:
+    """Number groups of at most ``size`` rows in ``order`` as column _group; also returns how many there are."""
+    numbered = number_rows(df.sparkSession, df, (order,), "groups", column=GROUP)
+    numbered = numbered.withColumn(GROUP, F.floor((F.col(GROUP) - 1) / size).cast("int"))
+    last = numbered.agg(F.max(GROUP)).first()[0]
+    return numbered, 0 if last is None else last + 1
 
 
-def write_queue(spark: SparkSession, df: DataFrame, queue_dir: str, rows_per_chunk: int,
-                order: str = "ord", name: str = "queue") -> None:
-    """Write ``df`` as a work queue of chunks holding at most ``rows_per_chunk`` rows each.
+def save_groups(df: DataFrame, groups: int, work: Callable[[DataFrame], DataFrame], path: str) -> None:
+    """Do ``work`` on each group of ``df`` in a task of its own and add its rows to ``path`` when the task ends.
 
-    Rows are numbered in ``order`` without a single-task window, cut into
-    chunks by that number, and each chunk is written as one file in its own
-    ``chunk=<n>`` folder. A file stream over the queue with one file per
-    trigger then processes and commits at most ``rows_per_chunk`` rows per
-    micro-batch.
+    ``work`` must not shuffle. With this committer a task moves its one file into place itself, so
+    the groups that are done outlast a job that fails or is stopped.
     """
-    from dirweave.operators.ordering import number_rows
+    if groups:
+        (work(df.repartitionById(groups, F.col(GROUP))).drop(GROUP).write.mode("append")
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
+
 
-    numbered = number_rows(spark, df, (order,), name, column="_rank")
-    chunked = numbered.withColumn("chunk", F.floor((F.col("_rank") - 1) / rows_per_chunk)).drop("_rank")
-    (chunked.repartition("chunk").sortWithinPartitions(order)
-     .write.mode("overwrite").partitionBy("chunk").parquet(queue_dir))
+def saved_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What finished tasks have saved at ``path`` so far."""
+    p, fs = hadoop_path(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)

@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dirweave.sources.csv_io import read_listings, write_listings_csv
@@ -93,22 +94,60 @@ def test_feed_stream_restart_with_late_records_equals_batch(spark):
     assert sorted(r["rec_id"] for r in final.collect()) == [3, 8, 9]
 
 
-def test_queue_processes_bounded_batches(spark):
-    root = tempfile.mkdtemp(prefix="queue-")
-    listings = spark.range(1, 58).select(F.col("id").alias("ord"), F.concat(F.lit("Shop "), F.col("id").cast("string")).alias("name"),
-                                         F.lit("1 Main St").alias("street"), F.lit("Trenton").alias("city"),
-                                         F.lit("NJ").alias("state"), F.lit(None).cast("string").alias("zip"),
-                                         F.lit(None).cast("string").alias("website"), F.lit(None).cast("string").alias("phone"),
-                                         F.lit("t").alias("source"), F.lit(None).cast("string").alias("category"))
-    pages = spark.createDataFrame([], "request_url string, status int, final_url string, loads boolean, "
-                                      "links array<string>, iframes array<string>, scripts array<string>, "
-                                      "phones_union array<string>, phones_tel_first array<string>")
-    out = St.incremental_site_enrich(spark, listings, pages, root, rows_per_batch=25)
-    assert out.count() == 57
-    batches = spark.read.parquet(os.path.join(root, "runs", "0", "table")).groupBy("batch").count().collect()
-    assert len(batches) == 3 and max(r["count"] for r in batches) <= 25
-    again = St.incremental_site_enrich(spark, listings, pages, root, rows_per_batch=25)
-    assert again.count() == 57
+SHOP = "ord long, name string, street string, city string, state string, zip string, website string, phone string, source string, category string"
+FETCH = "request_url string, status int, final_url string, fetched_at timestamp, html string"
+
+
+def test_a_stopped_enrichment_repeats_no_finished_page(spark, tmp_path, monkeypatch):
+    # made-up shops with a site each
+    shops = [(i, f"Shop {i}", "1 Main St", "Trenton", "NJ", None, f"https://shop{i}.example", None, "t", None) for i in range(57)]
+    t = datetime.datetime(2025, 1, 1)
+    sites = [(f"https://shop{i}.example", 200, f"https://shop{i}.example/", t, f"<p>(609) 555-{1000 + i}</p>") for i in range(57)]
+    spark.createDataFrame(shops, SHOP).repartition(1).write.parquet(str(tmp_path / "listings"))
+    fetches = spark.createDataFrame(sites, FETCH)
+    root, parsed = str(tmp_path / "root"), []
+    parse, apply = St.Cr.parse_responses, St.Cr.with_site_lookup
+
+    def stream():
+        return spark.readStream.schema(SHOP).parquet(str(tmp_path / "listings"))
+
+    def counted(bodies, *keep):
+        parsed.append(bodies.count())
+        return parse(bodies, *keep)
+
+    def stopped(*_):
+        raise RuntimeError("stopped midway")
+
+    monkeypatch.setattr(St.Cr, "parse_responses", counted)
+    monkeypatch.setattr(St.Cr, "with_site_lookup", stopped)
+    with pytest.raises(Exception, match="stopped midway"):
+        St.incremental_site_enrich(spark, stream(), fetches, root)
+    assert sum(parsed) == 57
+    monkeypatch.setattr(St.Cr, "with_site_lookup", apply)
+    got = St.incremental_site_enrich(spark, stream(), fetches, root).collect()
+    assert sum(parsed) == 57
+    assert sorted((r["ord"], r["phone"]) for r in got) == [(i, f"(609) 555-{1000 + i}") for i in range(57)]
+    (table,) = (tmp_path / "root").glob("crawl-*/table/batch=0")
+    files = [spark.read.parquet(str(f)).count() for f in table.glob("*.parquet")]
+    assert sum(files) == 57 and max(files) <= 25 and len(files) == 3
+    assert len(list((tmp_path / "root" / "pages").glob("*.parquet"))) == 3
+    # a new response changes its shop only, and only its page is parsed
+    newer = spark.createDataFrame([("https://shop5.example", 200, "https://shop5.example/", t + datetime.timedelta(1),
+                                    "<p>(609) 555-9999</p>")], FETCH)
+    again = {r["ord"]: r["phone"] for r in St.incremental_site_enrich(spark, stream(), fetches.union(newer), root).collect()}
+    assert sum(parsed) == 58 and len(again) == 57
+    assert [i for i in again if again[i] != f"(609) 555-{1000 + i}"] == [5]
+
+
+def test_groups_that_were_saved_outlast_a_failed_job(spark, tmp_path):
+    from dirweave.streaming.sinks import in_groups, save_groups, saved_rows
+
+    numbered, groups = in_groups(spark.range(100).withColumnRenamed("id", "ord"), 20, "ord")
+    fails = F.when(F.col("ord") == 99, F.raise_error(F.lit("made to fail"))).otherwise(F.col("ord"))
+    with pytest.raises(Exception, match="made to fail"):
+        save_groups(numbered, groups, lambda rows: rows.withColumn("ord", fails.cast("long")), str(tmp_path / "out"))
+    left = saved_rows(spark, str(tmp_path / "out"), "ord long").count()
+    assert left % 20 == 0 and left <= 80
 
 
 def test_open_data_export_from_json_or_csv(spark):
@@ -145,19 +184,16 @@ def test_website_search_resumes_from_saved_output(spark):
     ], "query string, links array<string>")
     root = tempfile.mkdtemp(prefix="resume-")
     # an earlier run saved Shop A with a website and Shop B with none, then stopped
-    spark.createDataFrame([(1, "shop a", "1 main st", "trenton", "https://saved-a.example"),
-                           (2, "shop b", "2 oak st", "camden", None)],
-                          "ord long, key_name string, key_street string, key_city string, website string") \
-        .write.parquet(os.path.join(root, "runs", "0", "progress", "batch=0"))
-    os.makedirs(os.path.join(root, "runs", "0", "_DONE"))
-    out = {r["ord"]: r["website"] for r in resumable_website_search(spark, listings, results, root).collect()}
-    assert out == {1: "https://saved-a.example", 2: None, 3: "https://c.example", 4: "https://d.example"}
+    (spark.createDataFrame([(1, "https://saved-a.example"), (2, None)], "ord long, website string")
+     .write.parquet(os.path.join(root, "progress")))
+    for _ in range(2):
+        out = {r["ord"]: r["website"] for r in resumable_website_search(spark, listings, results, root).collect()}
+        assert out == {1: "https://saved-a.example", 2: None, 3: "https://c.example", 4: "https://d.example"}
     fresh = tempfile.mkdtemp(prefix="fresh-")
     out = {r["ord"]: r["website"] for r in resumable_website_search(spark, listings, results, fresh,
-                                                                   rows_per_batch=1).collect()}
+                                                                   rows_per_save=1).collect()}
     assert out == {1: "https://a.example", 2: "https://b.example", 3: "https://c.example", 4: "https://d.example"}
-    assert len([d for d in os.listdir(os.path.join(fresh, "runs", "0", "progress"))
-                if d.startswith("batch=")]) >= 3
+    assert len([f for f in os.listdir(os.path.join(fresh, "progress")) if f.endswith(".parquet")]) == 3
 
 
 def test_restartable_jobs_use_what_arrived_since(spark, tmp_path, sf001):
