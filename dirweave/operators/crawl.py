@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from dirweave.config import (BANNED_CRAWL, CONTACT_PATHS_ORIGIN_FIRST, CONTACT_PATHS_URL_FIRST,
                              DIRECTORY_HOSTS, GUESS_SUFFIXES, PHONE_PATTERN, PLATFORM_SIGNATURES)
@@ -33,26 +34,52 @@ PROFILES = {
 }
 
 
+def stored_responses(fetches: DataFrame) -> DataFrame:
+    """A crawl with each response's place, its file and row. A crawl that isn't stored yet is written first."""
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    try:
+        return fetches.select("*", *place)
+    except AnalysisException:
+        return cut_lineage(fetches, "crawl").select("*", *place)
+
+
+def with_bodies(fetches: DataFrame, places: DataFrame, most_files: int = 10_000) -> DataFrame:
+    """Add the html that ``stored_responses`` has at each (file, row) of ``places``; other files aren't opened.
+
+    Beyond ``most_files`` the list of files isn't worth sending along, and all are read.
+    """
+    names = [r["file"] for r in places.select("file").distinct().limit(most_files + 1).collect()]
+    bodies = fetches.select("file", "row", "html")
+    if len(names) <= most_files:
+        bodies = bodies.filter(F.col("file").isin(names))
+    return bodies.join(places, ["file", "row"])
+
+
 def latest_heads(fetches: DataFrame) -> DataFrame:
-    """The latest stored response of each request_url, without its body.
+    """The latest stored response of each request_url: an index of the crawl without its bodies.
 
-    Returns request_url, fetched_at, status, final_url, digest (of the body, null without one)
-    and loads: a non-null status below 400 with a body. The latest fetched_at counts, then the
-    greatest body. Only where responses of a URL differ at its latest time are bodies shuffled
-    and compared; all others are told apart by their digests.
+    ``fetches`` comes from ``stored_responses``. Returns request_url, fetched_at, status, final_url, digest (of
+    the body, null without one), loads (a non-null status below 400 with a body), file and row. The latest
+    fetched_at counts, then the greatest body. All bodies are read once, for their digests; after that only those of
+    URLs whose responses differ at their latest time are read, to compare them.
     """
     time = F.unix_micros("fetched_at")
-    head = F.struct("status", "final_url", F.when(F.col("html").isNotNull(), F.xxhash64("html")).alias("digest"))
-    ends = (fetches.groupBy("request_url")
-            .agg(F.max(F.struct(time.alias("t"), head.alias("head"))).alias("greatest"),
-                 F.min(F.struct((-time).alias("t"), head.alias("head"))).alias("least"),
-                 F.max("fetched_at").alias("fetched_at")))
-    one = F.col("greatest.head").eqNullSafe(F.col("least.head"))
-    tied = (fetches.join(ends.filter(~one).select("request_url", "fetched_at"), ["request_url", "fetched_at"], "left_semi")
-            .groupBy("request_url", "fetched_at").agg(F.max(F.struct("html", "status", "final_url")).alias("r"))
-            .select("request_url", "fetched_at", "r.status", "r.final_url",
-                    F.when(F.col("r.html").isNotNull(), F.xxhash64("r.html")).alias("digest")))
-    heads = ends.filter(one).select("request_url", "fetched_at", "greatest.head.*").unionByName(tied)
+    digest = F.when(F.col("html").isNotNull(), F.xxhash64("html")).alias("digest")
+    index = cut_lineage(fetches.select("request_url", "fetched_at", F.struct("status", "final_url", digest).alias("head"),
+                                       "file", "row"), "crawl-index")
+    ends = cut_lineage(
+        index.groupBy("request_url")
+        .agg(F.max(F.struct(time.alias("t"), "head", "file", "row")).alias("greatest"),
+             F.min(F.struct((-time).alias("t"), "head")).alias("least"), F.max("fetched_at").alias("fetched_at"))
+        .withColumn("one", F.col("greatest.head").eqNullSafe(F.col("least.head"))), "latest-responses")
+    heads = ends.filter("one").select("request_url", "fetched_at", "greatest.head.*", "greatest.file", "greatest.row")
+    tied = ends.filter("not one").select("request_url", "fetched_at")
+    if not tied.isEmpty():
+        places = index.join(tied, ["request_url", "fetched_at"], "left_semi")
+        heads = heads.unionByName(cut_lineage(
+            with_bodies(fetches, places).groupBy("request_url", "fetched_at")
+            .agg(F.max(F.struct("html", "head.status", "head.final_url", "head.digest", "file", "row")).alias("r"))
+            .select("request_url", "fetched_at", "r.status", "r.final_url", "r.digest", "r.file", "r.row"), "tied-responses"))
     return heads.withColumn("loads", F.col("status").isNotNull() & (F.col("status") < 400)
                             & F.col("digest").isNotNull())
 
@@ -69,18 +96,16 @@ def crawl_pages(fetches: DataFrame, heads: DataFrame | None = None) -> DataFrame
     ``heads``, rows of ``latest_heads``, restricts the pages to those URLs, so no other
     page is parsed.
     """
-    heads = latest_heads(fetches) if heads is None else heads
-    # a response that was stored twice is parsed twice, and one copy of its parts kept
-    parsed = parse_responses(page_bodies(fetches, heads)).dropDuplicates(["request_url"])
-    return parsed.unionByName(heads.filter("not loads").select("request_url", "status", "final_url", "loads"),
-                              allowMissingColumns=True)
+    if heads is None:
+        fetches = stored_responses(fetches)
+        heads = latest_heads(fetches)
+    return parse_responses(page_bodies(fetches, heads)).unionByName(
+        heads.filter("not loads").select("request_url", "status", "final_url", "loads"), allowMissingColumns=True)
 
 
-def page_bodies(fetches: DataFrame, heads: DataFrame, *keep: str) -> DataFrame:
-    """The stored responses that ``heads`` describe, with their bodies and the columns ``keep`` of ``heads``."""
-    chosen = heads.filter("loads").select("request_url", "fetched_at", "digest", "status", "final_url", "loads", *keep)
-    return (fetches.select("request_url", "fetched_at", "html", F.xxhash64("html").alias("digest"))
-            .join(chosen, ["request_url", "fetched_at", "digest"]))
+def page_bodies(fetches: DataFrame, heads: DataFrame) -> DataFrame:
+    """The responses of ``heads`` that load, with their bodies."""
+    return with_bodies(fetches, heads.filter("loads")).drop("file", "row")
 
 
 def _tries(websites: DataFrame, profile: str) -> DataFrame:
@@ -109,14 +134,14 @@ def site_pages(fetches: DataFrame, heads: DataFrame, websites: DataFrame, profil
 
     URL-first crawls also get the pages of the brand sites that directory pages lead to.
     """
-    asked = _asked(websites, heads, profile)
+    asked = cut_lineage(_asked(websites, heads, profile), "asked-pages")
     pages = cut_lineage(parse(fetches, asked), "site_pages")
     if profile == "origin_first":
         return pages
     brands = (pages.filter(on_directory(F.col("request_url")))
               .select(brand_site(F.get("phones_tel_first", 0)).alias("website"))
               .filter(F.col("website").isNotNull()).distinct())
-    more = _asked(brands, heads, profile).join(pages, "request_url", "left_anti")
+    more = cut_lineage(_asked(brands, heads, profile).join(pages, "request_url", "left_anti"), "asked-pages")
     return pages.unionByName(parse(fetches, more), allowMissingColumns=True)
 
 
@@ -389,11 +414,19 @@ def website_platform(website: Column) -> Column:
     return platform_label(F.lower(url_authority(canonical_url(website))))
 
 
-def detect_platforms(targets: DataFrame, pages: DataFrame) -> DataFrame:
-    """(ord, platform) from the website's host, else the hosts its landing page embeds or links."""
+def detect_platforms(targets: DataFrame, heads: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(ord, platform) from the website's host, else the hosts its landing page embeds or links.
+
+    Landing pages are found from the heads alone. ``parse`` gets the heads of those that matter and returns their
+    pages; others that it returns do no harm.
+    """
     def label(sites: DataFrame) -> DataFrame:
-        resolved = resolve_sites(sites, pages, "url_first")
-        labels = pages.filter("loads").select(F.col("request_url").alias("landing_url"), page_platform().alias("_page"))
+        resolved = cut_lineage(resolve_sites(sites, heads, "url_first")
+                               .withColumn("known", website_platform(F.col("website"))), "landing-pages")
+        landings = cut_lineage(heads.join(resolved.filter("known is null").select(F.col("landing_url").alias("request_url")),
+                                          "request_url", "left_semi"), "landing-heads")
+        labels = parse(landings).filter("loads").select(
+            F.col("request_url").alias("landing_url"), page_platform().alias("_page"))
         return (resolved.join(labels, "landing_url", "left")
-                .select("ord", "website", F.coalesce(website_platform(F.col("website")), "_page").alias("platform")))
+                .select("ord", "website", F.coalesce("known", "_page").alias("platform")))
     return per_site(targets, label, "platform_sites").select("ord", "platform")

@@ -82,7 +82,7 @@ def publish_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     base = cut_lineage(searched.drop("website_filled").withColumn("website", lower_site("website")), "publishable")
     pages = site_pages(spark, data_dir, base, "url_first")
     final = Cr.apply_site_lookup(base, Cr.site_lookup(base, pages, "url_first"))
-    platforms = Cr.detect_platforms(Cr.crawl_targets(base), pages)
+    platforms = Cr.detect_platforms(Cr.crawl_targets(base), pages, lambda _: pages)
     out = write_table(final.join(platforms, "ord", "left").select(
         "ord", strip_ws("name").alias("dispensary_name"), strip_ws("street").alias("address"),
         strip_ws("city").alias("city"), bare_domain(F.lower(url_authority(canonical_url("website")))).alias("website"),

@@ -19,17 +19,18 @@ from dirweave.sources.tables import listings, site_fetches
 ENRICHED_COLUMNS = STORED_COLUMNS + ("website_changed", "phone_filled")
 
 
-def response_heads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest response per URL without its body, stored for jobs that join it repeatedly."""
-    return cut_lineage(Cr.latest_heads(site_fetches(spark, data_dir)), "response_heads")
+def stored_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored responses with their places, for jobs that read only some of the bodies."""
+    return Cr.stored_responses(site_fetches(spark, data_dir))
 
 
 def site_pages(spark: SparkSession, data_dir: str, websites: DataFrame, profile: str,
                heads: DataFrame | None = None) -> DataFrame:
     """The parsed pages that a crawl of ``websites`` can ask for, written once."""
-    heads = response_heads(spark, data_dir) if heads is None else heads
+    fetches = stored_crawl(spark, data_dir)
+    heads = Cr.latest_heads(fetches) if heads is None else heads
     sites = cut_lineage(Cr.crawl_targets(websites).select("website").distinct(), "crawled_websites")
-    return write_table(Cr.site_pages(site_fetches(spark, data_dir), heads, sites, profile), spark, "crawl_pages")
+    return write_table(Cr.site_pages(fetches, heads, sites, profile), spark, "crawl_pages")
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def page_phones_tel_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolve(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
-    heads = response_heads(spark, data_dir)
+    heads = Cr.latest_heads(stored_crawl(spark, data_dir))
     return Cr.per_site(_targets(spark, data_dir),
                        lambda sites: Cr.resolve_sites(sites, heads, profile), f"resolve_{profile}")
 
@@ -92,7 +93,7 @@ def directory_hop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guess_websites(spark: SparkSession, data_dir: str) -> DataFrame:
     """A responding .com/.org/.net site guessed from the name of listings without a website."""
-    return Cr.guess_websites(listings(spark, data_dir), response_heads(spark, data_dir))
+    return Cr.guess_websites(listings(spark, data_dir), Cr.latest_heads(stored_crawl(spark, data_dir)))
 
 
 def crawl_sites(spark: SparkSession, listing_rows: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, str]:
@@ -109,15 +110,9 @@ def crawl_sites(spark: SparkSession, listing_rows: DataFrame, fetch: Callable[[D
 
 def stored_answers(fetches: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A fetcher that answers from an earlier crawl: each URL's latest stored response."""
-    heads = Cr.latest_heads(fetches).select("request_url", "fetched_at", "digest", "status", "final_url")
-    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"h.{c}")) for c in ("status", "final_url")]
-    body = F.when(F.col("f.html").isNotNull(), F.xxhash64("f.html"))
-    latest = cut_lineage(
-        fetches.alias("f").join(heads.alias("h"), (F.col("f.request_url") == F.col("h.request_url"))
-                                & (F.col("f.fetched_at") == F.col("h.fetched_at")) & same[0] & same[1]
-                                & body.eqNullSafe(F.col("h.digest")))
-        .select("f.request_url", "f.status", "f.final_url", "f.fetched_at", "f.html")
-        .dropDuplicates(["request_url"]), "latest_responses")
+    fetches = Cr.stored_responses(fetches)
+    latest = cut_lineage(Cr.with_bodies(fetches, Cr.latest_heads(fetches)).select(
+        "request_url", "status", "final_url", "fetched_at", "html"), "latest_responses")
     return lambda urls: latest.join(urls, F.col("request_url") == F.col("url"), "left_semi")
 
 
@@ -138,7 +133,7 @@ def enrich_sites(spark: SparkSession, data_dir: str, profile: str, guess: bool =
     """
     name = name or f"enrich_sites_{profile}"
     crawl_dir = crawl_dir or data_dir
-    heads = response_heads(spark, crawl_dir)
+    heads = Cr.latest_heads(stored_crawl(spark, crawl_dir))
     base = L.clean_listings(listings(spark, data_dir))
     guessed = None
     if guess:
@@ -177,8 +172,9 @@ def enrichment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu platform of each listing's site from its host or its landing page's embeds and links."""
-    return Cr.detect_platforms(_targets(spark, data_dir),
-                               site_pages(spark, data_dir, listings(spark, data_dir), "url_first"))
+    fetches = stored_crawl(spark, data_dir)
+    return Cr.detect_platforms(_targets(spark, data_dir), Cr.latest_heads(fetches),
+                               lambda landings: Cr.parse_responses(Cr.page_bodies(fetches, landings)))
 
 
 def platform_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,21 @@ def test_dedupe_first_and_last(spark):
     assert L.dedupe_first(df, ("name", "street", "city")).count() == 2
     last = {r["ord"]: r["phone"] for r in L.dedupe_last(df, ("name", "street", "city")).collect()}
     assert last == {2: None, 3: None}
+
+
+def test_only_files_with_wanted_pages_are_read(spark, tmp_path):
+    # made-up responses, one file for each site; the last site has two responses at its latest time
+    sites = [(f"https://s{i}.example", 200, f"https://s{i}.example/", T0, f"<p>{i}</p>") for i in range(6)]
+    for row in [*sites, (*sites[5][:4], "<p>zz</p>")]:
+        spark.createDataFrame([row], FETCH).coalesce(1).write.mode("append").parquet(str(tmp_path / "crawl"))
+    crawl = Cr.stored_responses(spark.read.parquet(str(tmp_path / "crawl")))
+    heads = Cr.latest_heads(crawl)
+    assert heads.count() == 6
+    wanted = heads.filter(F.col("request_url").isin("https://s2.example", "https://s5.example"))
+    files = {r["file"] for r in wanted.collect()}
+    for part in (tmp_path / "crawl").glob("*.parquet"):
+        if part.name not in {f.rsplit("/", 1)[1] for f in files}:
+            part.write_bytes(b"made unreadable for this test")
+    assert {r["html"] for r in Cr.page_bodies(crawl, wanted).collect()} == {"<p>2</p>", "<p>zz</p>"}
+    # the index alone tells which pages load, without any body
+    assert "html" not in heads._jdf.queryExecution().optimizedPlan().toString()
