@@ -169,7 +169,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 6_000
     """Co-train on labelled documents and on what the views find surest among all others.
 
     The training data have to fit into memory: at most ``most_labelled`` labelled documents, those of
-    the smallest hashes, and ``most_taught`` others for each view.
+    the smallest hashes, and ``most_taught`` others for each view. Without labelled documents there are no models.
     """
     known = cut_lineage(labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
                         .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")), "quality-labels")
@@ -178,7 +178,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 6_000
                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled), "quality-sample")
     rows = _features(docs.join(F.broadcast(picked), "doc_id")).sample(frac=1, random_state=3)
     if rows.empty:
-        raise ValueError("no labelled documents to learn from")
+        return []
     names = ("content", "page")
     taught = [np.empty(0, np.int64) for _ in names]
 
@@ -201,14 +201,14 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns one row for each row of ``docs``: doc_id, content_score and page_score (each view's
     calibrated chance of good quality), score (both combined) and good (score of 0.5 or more). Null
-    texts count as empty, and empty texts score zero. Without any label there is nothing to learn,
-    which is an error.
+    texts count as empty, and empty texts score zero. Without any labelled document all others score 0.5.
     """
     models = docs.sparkSession.sparkContext.broadcast(learn_quality(docs, labels))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            odds = [m.log_odds(x) for m, x in zip(models.value, _views(f), strict=True)]
+            odds = ([m.log_odds(x) for m, x in zip(models.value, _views(f), strict=True)]
+                    if models.value else [np.zeros(len(f))] * 2)
             some = f["text"].fillna("").str.strip().ne("").to_numpy()
             chances = [some / (1 + np.exp(-np.clip(o, -30, 30))) for o in (*odds, sum(odds))]
             yield pd.DataFrame({"doc_id": f["doc_id"], "content_score": chances[0], "page_score": chances[1],

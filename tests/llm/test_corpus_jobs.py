@@ -235,3 +235,30 @@ def test_surest_documents_come_from_the_whole_corpus(spark):
     to_content = got[got["view"] == 0]
     assert set(to_content[to_content["label"] == 1]["key"]) == {*range(8990, 8998)}
     assert set(to_content[to_content["label"] == 0]["key"]) == {*range(2, 10)}
+
+
+def test_quality_without_documents_or_labels(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", "s"), (2, None, None, None), (None, "", "en", "s")],
+                                 "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert [r["score"] for r in quality.score_quality(docs, labels).orderBy(F.desc("score")).collect()] == [0.5, 0, 0]
+    assert quality.score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_stages_take_columns_of_any_name_and_earlier_mixes(spark, tmp_path, labelled):
+    docs, labels = labelled
+    toxic = docs.join(labels.filter("toxic = 1"), "doc_id", "left_semi").limit(40)
+    clean = docs.join(labels.filter("toxic = 0"), "doc_id", "left_semi").limit(400)
+    stored = f"{tmp_path}/documents.parquet"
+    # made-up columns named like the stages' own
+    (toxic.union(clean).withColumn("gone", F.lit("x")).withColumn("mixed", F.lit(1)).withColumn("taken", F.lit(-1))
+     .write.parquet(stored))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    frame = spark.read.parquet(stored)
+    kept = corpus_pipeline.drop_toxic(spark, frame, str(tmp_path))
+    assert kept.columns == frame.columns
+    ids = {r["doc_id"] for r in kept.collect()}
+    assert len(ids & {r["doc_id"] for r in toxic.collect()}) <= 10
+    assert len(ids & {r["doc_id"] for r in clean.collect()}) >= 395
+    mixed = corpus_pipeline.mix(spark, corpus_pipeline.mix(spark, frame, str(tmp_path)), str(tmp_path))
+    assert sorted(mixed.columns) == sorted(frame.columns) and mixed.filter("taken <= 0").count() == 0
