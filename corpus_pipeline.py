@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from dirweave.llm import decontaminate, exact_dedup, mixing, simhash, toxicity
 from dirweave.session import cut_lineage
 
-KEY = "_row_key"
+KEY, PLACE = "_row_key", "_row_place"  # names that no input has
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Keyed ``docs`` without the rows whose key is a doc_id in ``rejected``, and without the keys."""
-    gone = cut_lineage(rejected.select(F.col("doc_id.row").alias("gone")).distinct(), "rejected")
-    return docs.join(gone, F.col(f"{KEY}.row") == F.col("gone"), "left_anti").drop(KEY)
+    gone = cut_lineage(rejected.select(F.col("doc_id.row").alias(PLACE)).distinct(), "rejected")
+    return docs.join(gone, F.col(f"{KEY}.row") == F.col(PLACE), "left_anti").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,10 +71,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the words that the mix takes of each document; documents it takes nothing of go."""
+    """Add the words that the mix takes of each document as column taken; documents it takes nothing of go.
+
+    A column taken of an earlier mix is replaced.
+    """
     docs = _keyed(docs)
-    taken = mixing.mix_sources(docs, row_id=KEY).filter("taken > 0").select(F.col(f"{KEY}.row").alias("mixed"), "taken")
-    return docs.join(taken, F.col(f"{KEY}.row") == F.col("mixed")).drop(KEY, "mixed")
+    taken = mixing.mix_sources(docs, row_id=KEY).filter("taken > 0").select(F.col(f"{KEY}.row").alias(PLACE), "taken")
+    return docs.drop("taken").join(taken, F.col(f"{KEY}.row") == F.col(PLACE)).drop(KEY, PLACE)
 
 
 STAGES = [("toxicity", drop_toxic), ("exact dedup", drop_copies), ("near dedup", drop_near_copies),
