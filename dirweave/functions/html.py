@@ -10,7 +10,7 @@ element except the inline ones below starts and ends a line, and so does
 ``br``. Whitespace runs collapse to one space and empty lines are dropped.
 Unclosed elements end where their parent (or the document) ends, an unclosed
 head where the body starts, and a tag cut off at the end of a truncated document
-is dropped.
+is dropped. Reading takes time in proportion to the page, however many elements stay open.
 
 The module only imports the standard library and pyarrow so that worker
 processes can run it without the rest of the package installed.
@@ -19,6 +19,7 @@ processes can run it without the rest of the package installed.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -32,22 +33,22 @@ HIDDEN_TAGS = frozenset(("head", "script", "style"))
 # Ancestors that make up a listing card around a directions control.
 CARD_TAGS = frozenset(("div", "li", "article", "section"))
 
-_CUT_TAG = re.compile(r"<[A-Za-z/!?][^>]*\Z")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class Element:
     __slots__ = ("tag", "attrs", "line_start", "line_end", "link_start", "link_end",
-                 "raw_start", "raw_end", "parent", "hidden", "text")
+                 "raw_start", "raw_end", "card", "hidden", "text_start")
 
-    def __init__(self, tag, attrs, parent, hidden):
+    def __init__(self, tag, attrs, card, hidden):
         self.tag = tag
         self.attrs = attrs
-        self.parent = parent
+        self.card = card  # the nearest element around it that can be a card, or -1
         self.hidden = hidden
         self.line_start = self.line_end = 0
         self.link_start = self.link_end = 0
         self.raw_start = self.raw_end = 0
-        self.text = None
+        self.text_start = None  # for controls: visible characters before it
 
 
 class Document(HTMLParser):
@@ -66,10 +67,13 @@ class Document(HTMLParser):
         self._control_text = control_text
         self._buf: list[str] = []
         self._stack: list[int] = []
+        self._open: dict[str, list[int]] = defaultdict(list)  # places on the stack of each tag's open elements
         self._hidden = 0
-        self._open_controls: list[int] = []
+        self._text_length = 0       # visible characters so far
+        self._text_tail = ""        # the last of them, where control_text may have begun
+        self._control_at = -1       # where control_text last began
         self._line_offsets = [0]
-        m = _CUT_TAG.search(html)
+        m = _TAG_START.search(html, html.rfind(">") + 1)
         if m:
             html = html[:m.start()]
         self._src = html
@@ -88,7 +92,7 @@ class Document(HTMLParser):
         return self._line_offsets[line - 1] + col
 
     def _in_head(self) -> bool:
-        return any(self.elements[i].tag == "head" for i in self._stack)
+        return bool(self._open["head"])
 
     def _break(self) -> None:
         if self._buf:
@@ -100,6 +104,7 @@ class Document(HTMLParser):
     def _pop(self, raw_end: int) -> None:
         idx = self._stack.pop()
         el = self.elements[idx]
+        self._open[el.tag].pop()
         if el.tag not in INLINE_TAGS:
             self._break()
         el.line_end = len(self.lines)
@@ -107,10 +112,8 @@ class Document(HTMLParser):
         el.raw_end = raw_end
         if el.tag in HIDDEN_TAGS:
             self._hidden -= 1
-        if self._open_controls and self._open_controls[-1] == idx:
-            self._open_controls.pop()
-            if self._control_text and self._control_text in "".join(el.text):
-                self.controls.append(idx)
+        if el.text_start is not None and self._control_at >= el.text_start:
+            self.controls.append(idx)
 
     # -- parser callbacks --------------------------------------------------
     def handle_starttag(self, tag, attrs):
@@ -121,8 +124,11 @@ class Document(HTMLParser):
             if k not in amap:
                 amap[k] = "" if v is None else v
         hidden = self._hidden > 0 or tag in HIDDEN_TAGS
-        parent = self._stack[-1] if self._stack else -1
-        el = Element(tag, amap, parent, hidden)
+        card = -1
+        if self._stack:
+            parent = self._stack[-1]
+            card = parent if self.elements[parent].tag in CARD_TAGS else self.elements[parent].card
+        el = Element(tag, amap, card, hidden)
         idx = len(self.elements)
         self.elements.append(el)
         el.raw_start = self._offset()
@@ -148,24 +154,27 @@ class Document(HTMLParser):
         if tag in HIDDEN_TAGS:
             self._hidden += 1
         if self._control_text and tag in ("a", "button") and not hidden:
-            el.text = []
-            self._open_controls.append(idx)
+            el.text_start = self._text_length
+        self._open[tag].append(len(self._stack))
         self._stack.append(idx)
 
     def handle_endtag(self, tag):
-        for pos in range(len(self._stack) - 1, -1, -1):
-            if self.elements[self._stack[pos]].tag == tag:
-                end = self._offset()
-                while len(self._stack) > pos:
-                    self._pop(end)
-                return
+        if self._open[tag]:
+            pos, end = self._open[tag][-1], self._offset()
+            while len(self._stack) > pos:
+                self._pop(end)
 
     def handle_data(self, data):
         if self._hidden:
             return
         self._buf.append(data)
-        for idx in self._open_controls:
-            self.elements[idx].text.append(data)
+        if self._control_text:
+            text = self._text_tail + data
+            found = text.rfind(self._control_text)
+            if found >= 0:
+                self._control_at = self._text_length - len(self._text_tail) + found
+            self._text_length += len(data)
+            self._text_tail = text[max(0, len(text) - len(self._control_text) + 1):]
 
     # -- derived views -----------------------------------------------------
     def element_lines(self, idx: int) -> list[str]:
@@ -182,17 +191,8 @@ class Document(HTMLParser):
 
     def cards(self) -> list[int]:
         """Distinct nearest card ancestors of the controls, in document order."""
-        seen = set()
-        out = []
-        for idx in self.controls:
-            p = self.elements[idx].parent
-            while p >= 0 and self.elements[p].tag not in CARD_TAGS:
-                p = self.elements[p].parent
-            if p >= 0 and p not in seen:
-                seen.add(p)
-                out.append(p)
-        out.sort(key=lambda i: (self.elements[i].line_start, i))
-        return out
+        cards = {self.elements[idx].card for idx in self.controls} - {-1}
+        return sorted(cards, key=lambda i: (self.elements[i].line_start, i))
 
 
 def resolve(base: str | None, href: str) -> str:
