@@ -101,6 +101,39 @@ def test_edited_benchmark_passages_are_found(spark, sf01):
     assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in exact.filter("edits = 0").collect()}
 
 
+def test_leaks_equal_a_comparison_of_all_texts(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(40)]  # made-up words, few enough that texts share runs of them
+    items = [(i, " ".join(rng.choices(words, k=rng.randrange(5, 16)))) for i in range(60)]
+    items += [(100, "w1"), (101, "w2 w3"), (102, None), (103, "?!")]
+    docs = [(d, " ".join(rng.choices(words, k=8) + rng.choice(items[:60])[1].split()[d % 3:] + rng.choices(words, k=8)))
+            for d in range(150)] + [(900, "W1."), (901, "w1 w2 w3"), (902, "w2, w3"), (903, None), (904, ""), (None, "w1")]
+    want = set()
+    for d, text in docs:
+        for i, item in items:
+            a, b = decontaminate.words_of(item), decontaminate.words_of(text)
+            near = len(a) >= 5 and decontaminate.edit_search(a, b)[0] <= len(a) // 5
+            if a and (near or a == b):
+                want.add((d, i))
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   spark.createDataFrame(items, "item_id long, text string"), characters_per_pass=2_000)
+    found = {(r["doc_id"], r["item_id"]) for r in got.collect()}
+    assert found <= want and len(found) >= 0.99 * len(want)
+    assert {(900, 100), (902, 101), (None, 100)} == {(d, i) for d, i in found if i >= 100}
+
+
+def test_passage_hashes_leave_few_candidates():
+    rng = random.Random(5)
+    # made-up words, as unevenly frequent as those of a language: one in ten is the commonest word
+    words = rng.choices([f"w{i}" for i in range(5_000)], [1 / (i + 1) for i in range(5_000)], k=50_000)
+    items = [(i, " ".join(rng.choices(words, k=20))) for i in range(3_000)]
+    index = decontaminate.PassageIndex(items, 0.8, walks=48, places=3)
+    windows = np.array([[index.numbers[w] for w in rng.choices(words, k=20)] for _ in range(300)])
+    ends = np.array([windows.size])
+    found = list(index.candidates(20, np.zeros(300, int), np.arange(300) * 20, windows.ravel(), ends * 0, ends))
+    assert len(found) < 0.01 * 300 * 3_000
+
+
 def test_edit_search_equals_the_usual_table():
     rng = random.Random(1)
     for _ in range(200):
