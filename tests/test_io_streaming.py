@@ -240,16 +240,37 @@ def test_large_feed_export_is_read_in_parallel(spark, tmp_path):
     (tmp_path / "before.json").write_text("[" + "\n,".join(lines) + "\n]")
     (tmp_path / "after.json").write_text("[\n" + ",\n".join(lines) + "]\n")
     (tmp_path / "spread.json").write_text(json.dumps(records, indent=1))
+    (tmp_path / "joined.json").write_text(json.dumps(records, indent=1).replace("},\n {", "}, {"))
     (tmp_path / "cut.json").write_text("[" + "\n,".join(lines))
     (tmp_path / "rows.csv").write_text("name\nfrom csv\n")
     largest = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        for name in ("before", "after", "spread"):
+        for name in ("before", "after", "spread", "joined"):
             got = read_open_data(spark, f"{tmp_path}/{name}.json")
             assert [json.loads(r["payload"])["name"] for r in got.orderBy("rec_id").collect()] == [r["name"] for r in records]
-            assert (got.rdd.getNumPartitions() > 1) == (name != "spread")
+            assert got.rdd.getNumPartitions() > 1
         got = read_open_data(spark, f"{tmp_path}/cut.json", f"{tmp_path}/rows.csv").collect()
         assert [json.loads(r["payload"])["name"] for r in got] == ["from csv"]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", largest)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_indented_export_with_brackets_and_quotes_in_strings(spark, tmp_path):
+    from dirweave.sources.feed import read_open_data
+
+    # made-up records whose strings look like markup of the export itself
+    records = [{"name": 'a "}, {" b', "x": "\\"}, {}, {"name": "[", "at": {"city": "]}", "list": [{"k": "{"}, {"k": 1}]}}, {"name": "é\n}"}]
+    (tmp_path / "export.json").write_text(json.dumps([*records, None], indent=2))
+    (tmp_path / "bad.json").write_text(json.dumps(records, indent=2).replace('"name": "["', '"name" "["'))
+    (tmp_path / "cut.json").write_text(json.dumps(records, indent=2)[:-1])
+    (tmp_path / "empty.json").write_text("[\n]\n")
+    (tmp_path / "rows.csv").write_text("name\nfrom csv\n")
+    got = read_open_data(spark, f"{tmp_path}/export.json").orderBy("rec_id").collect()
+    assert [json.loads(r["payload"]).get("name") for r in got] == [r.get("name") for r in records]
+    assert json.loads(json.loads(got[2]["payload"])["at"]) == records[2]["at"]
+    for name in ("bad", "cut", "empty"):
+        got = read_open_data(spark, f"{tmp_path}/{name}.json", f"{tmp_path}/rows.csv").collect()
+        assert [json.loads(r["payload"])["name"] for r in got] == ["from csv"]
