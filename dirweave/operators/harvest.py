@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dirweave.config import BLOCK_CARD, BLOCK_IFRAME, BLOCK_TEXT, FINDER_MIN_ROWS, PHONE_PATTERN
+from dirweave.config import BLOCK_CARD, FINDER_MIN_ROWS, PHONE_PATTERN
 from dirweave.functions.addresses import is_strict_address, looks_like_address, parse_address
 from dirweave.functions.phones import format_phone
 from dirweave.functions.text import blank_to_null, is_blank, key_part
@@ -19,65 +19,34 @@ LISTING_OUT = ("page_id", "frame_no", "pos", "name", "street", "city", "state",
 
 # -- line harvest -----------------------------------------------------------
 
-def _context_links(outlines: DataFrame) -> DataFrame:
-    """Outline plus the frame's context-link candidates (url, bare domain)."""
-    def domain(u: Column) -> Column:
-        d = F.regexp_replace(F.regexp_replace(F.lower(u), r"^https?://", ""), r"^www\.", "")
-        return F.substring_index(d, "/", 1)
-    cands = F.filter(F.transform("links", lambda l: l["abs_href"]),
-                     lambda u: u.startswith("http") & ~contains_any(F.lower(u), BLOCK_IFRAME))
-    return outlines.withColumn("ctx_links", F.transform(
-        cands, lambda u: F.struct(u.alias("url"), domain(u).alias("domain"))))
-
-
-def _finder_links(outlines: DataFrame) -> DataFrame:
-    """Outline plus the frame's finder candidate links, repeats removed."""
-    urls = F.transform("links", lambda l: l["abs_href"])
-    ok = F.filter(urls, lambda u: u.startswith("http") & ~contains_any(u, BLOCK_TEXT))
-    return outlines.withColumn("finder_links", F.array_distinct(ok))
-
-
 def annotated_lines(outlines: DataFrame) -> DataFrame:
     """Page lines with everything the line harvests derive from neighbouring lines.
 
-    Adds: ``is_address``; ``name`` (nearest earlier line longer than two
+    ``outlines`` have line links. Adds: ``is_address``; ``name`` (nearest earlier line longer than two
     characters not mentioning dispensary); ``context`` (lines pos-3..pos+3,
     lower-cased); ``category`` (last heading before the line); ``strict``;
     ``bounded_name`` (nearest of the three previous lines that is not a strict
-    address); and the frame's candidate links on address lines only.
+    address); ``context_link`` (first link whose bare domain occurs in the context); and
+    ``name_link`` (first link with a longer word of the bounded name, else the frame's first link).
     """
-    o = _finder_links(_context_links(outlines))
-    lines = page_lines(o, "url", "ctx_links", "finder_links")
-    addr = looks_like_address(F.col("text"))
-    strict = is_strict_address(F.col("text"))
+    lines = (outlines.select(*FRAME, "url", "first_link", F.posexplode(F.arrays_zip("lines", "line_links")).alias("pos", "line"))
+             .select(*FRAME, "url", "first_link", F.col("pos").cast("int").alias("pos"), F.col("line.lines").alias("text"),
+                     F.col("line.line_links.near").alias("context_link"), F.col("line.line_links.named").alias("_named")))
     w_before = frame_window().rowsBetween(Window.unboundedPreceding, -1)
     w_ctx = frame_window().rowsBetween(-3, 3)
     w = frame_window()
     name_ok = (F.length(F.col("text")) > 2) & ~F.lower(F.col("text")).contains("dispensary")
-    non_strict = F.when(~F.col("strict"), F.col("text"))
+    non_strict = F.when(~F.col("strict"), F.struct("text", "_named"))
     return (lines
-            .withColumn("is_address", addr)
-            .withColumn("strict", strict)
-            .withColumn("ctx_links", F.when(F.col("is_address"), F.col("ctx_links")))
-            .withColumn("finder_links", F.when(F.col("strict"), F.col("finder_links")))
+            .withColumn("is_address", looks_like_address(F.col("text")))
+            .withColumn("strict", is_strict_address(F.col("text")))
             .withColumn("name", F.last(F.when(name_ok, F.col("text")), ignorenulls=True).over(w_before))
             .withColumn("context", F.lower(F.concat_ws(" ", F.collect_list("text").over(w_ctx))))
             .withColumn("category", category_before(F.col("text")))
-            .withColumn("bounded_name", F.coalesce(*[F.lag(non_strict, k).over(w) for k in (1, 2, 3)])))
-
-
-def context_link(lines: DataFrame) -> Column:
-    """First candidate link whose non-empty bare domain occurs in the line's context."""
-    hit = F.filter("ctx_links", lambda c: (c["domain"] != "") & F.col("context").contains(c["domain"]))
-    return F.get(hit, 0)["url"]
-
-
-def name_link(name: Column) -> Column:
-    """First finder link containing a name word longer than three letters, else the first link."""
-    tokens = F.filter(F.split(F.lower(F.coalesce(name, F.lit(""))), r"(?U)\s+"),
-                      lambda t: F.length(t) > 3)
-    hit = F.filter("finder_links", lambda u: F.exists(tokens, lambda t: F.lower(u).contains(t)))
-    return F.coalesce(F.get(hit, 0), F.get("finder_links", 0))
+            .withColumn("_bounded", F.coalesce(*[F.lag(non_strict, k).over(w) for k in (1, 2, 3)]))
+            .withColumn("bounded_name", F.col("_bounded.text"))
+            .withColumn("name_link", F.coalesce("_bounded._named", "first_link"))
+            .drop("_bounded", "_named", "first_link"))
 
 
 def line_candidates(lines: DataFrame) -> DataFrame:
@@ -87,7 +56,7 @@ def line_candidates(lines: DataFrame) -> DataFrame:
             .select(*FRAME, "pos", blank_to_null(F.col("name")).alias("name"),
                     parsed["street"].alias("street"), parsed["city"].alias("city"),
                     parsed["state"].alias("state"), parsed["zip"].alias("zip"),
-                    context_link(lines).alias("website"),
+                    F.col("context_link").alias("website"),
                     F.lit(None).cast("string").alias("phone"),
                     F.col("url").alias("source"), "category"))
 
@@ -140,7 +109,7 @@ def finder_candidates(lines: DataFrame) -> DataFrame:
             .select(*FRAME, "pos", F.coalesce(F.col("bounded_name"), F.lit("")).alias("name"),
                     parsed["street"].alias("street"), parsed["city"].alias("city"),
                     parsed["state"].alias("state"), parsed["zip"].alias("zip"),
-                    name_link(F.col("bounded_name")).alias("website"),
+                    F.col("name_link").alias("website"),
                     F.col("url").alias("source")))
 
 

@@ -16,6 +16,7 @@ from dirweave.config import (BLOCK_CARD, BUTTON_LABELS, CATEGORY_LABELS, EMBED_F
                              EMBED_MARKER)
 from dirweave.functions import html as H
 from dirweave.functions.addresses import looks_like_address
+from dirweave.functions.line_links import line_link_batches
 from dirweave.functions.urls import contains_any
 from dirweave.session import ship_package
 
@@ -25,17 +26,23 @@ OUTLINE_SCHEMA = (
     "cards array<struct<pos:int,lines:array<string>,hrefs:array<string>>>"
 )
 
+LINE_LINKS_SCHEMA = f"{OUTLINE_SCHEMA}, line_links array<struct<near:string,named:string>>, first_link string"
+
 FRAME = ("page_id", "frame_no")
 
 
-def frame_outlines(pages: DataFrame) -> DataFrame:
+def frame_outlines(pages: DataFrame, line_links: bool = False) -> DataFrame:
     """One outline row per distinct (page_id, frame_no), partitioned by page_id.
 
-    Copies of a frame are identical, so one parsed copy is kept.
+    Copies of a frame are identical, so one parsed copy is kept. With ``line_links`` each line's own links are
+    found while the page is parsed: the one named near it and the one that shares a word with it.
     """
     ship_package(pages.sparkSession)
-    parsed = pages.select("page_id", "frame_no", "url", "html").mapInArrow(
-        H.frame_outline_batches, OUTLINE_SCHEMA)
+    parsed = pages.select("page_id", "frame_no", "url", "html")
+    if line_links:
+        parsed = parsed.mapInArrow(lambda batches: line_link_batches(H.frame_outline_batches(batches)), LINE_LINKS_SCHEMA)
+    else:
+        parsed = parsed.mapInArrow(H.frame_outline_batches, OUTLINE_SCHEMA)
     return parsed.repartition("page_id").dropDuplicates(list(FRAME))
 
 

@@ -20,8 +20,12 @@ def _outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.frame_outlines(map_pages(spark, data_dir))
 
 
+def _linked_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.frame_outlines(map_pages(spark, data_dir), line_links=True)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Hv.annotated_lines(_outlines(spark, data_dir))
+    return Hv.annotated_lines(_linked_outlines(spark, data_dir))
 
 
 def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +98,12 @@ def line_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address line with the first page link whose bare domain appears around it."""
-    lines = _lines(spark, data_dir)
-    return lines.filter("is_address").select(*FRAME, "pos", Hv.context_link(lines).alias("website"))
+    return _lines(spark, data_dir).filter("is_address").select(*FRAME, "pos", F.col("context_link").alias("website"))
 
 
 def link_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finder candidate with the first link containing a word of its name."""
-    return (_lines(spark, data_dir).filter("strict")
-            .select(*FRAME, "pos", Hv.name_link(F.col("bounded_name")).alias("website")))
+    return _lines(spark, data_dir).filter("strict").select(*FRAME, "pos", F.col("name_link").alias("website"))
 
 
 def line_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def line_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the frame yielding the most line listings (a later frame wins a tie)."""
     # stored, so that the pages are parsed once for both uses
-    outlines = cut_lineage(_outlines(spark, data_dir), "outlines")
+    outlines = cut_lineage(_linked_outlines(spark, data_dir), "outlines")
     return Hv.best_frames(outlines, Hv.annotated_lines(outlines))
 
 
