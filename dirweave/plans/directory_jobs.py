@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ from dirweave.operators.ordering import number_rows
 from dirweave.plans.crawl_jobs import site_pages
 from dirweave.plans.feed_jobs import clean_feed
 from dirweave.plans.output import report, write_table
-from dirweave.session import cut_lineage, run_path
+from dirweave.session import cut_lineage, output_root, run_path
 from dirweave.sources.csv_io import write_csv
-from dirweave.sources.fetch import fetch_pages as fetch
-from dirweave.sources.published import publish
+from dirweave.sources.published import current_version, publish
 from dirweave.sources.tables import (detail_panels, feed_records, listings, map_pages,
                                      search_pages)
+from dirweave.streaming.fetching import resumable_fetch
+from dirweave.streaming.jobs import state_dir
 
 
 def _feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +123,18 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every pending site and its contact pages over HTTP and store the responses.
 
     Pending URLs are each listing website's canonical form, its origin and
-    its contact pages. Requests that fail are stored as misses.
+    its contact pages. Requests that fail are stored as misses. A run that was stopped is taken up by
+    the next call; after a finished one the next call fetches everything anew.
     """
     sites = Cr.crawl_targets(listings(spark, data_dir)).select(canonical_url("website").alias("start"))
     origin = url_origin(F.col("start"))
     urls = sites.select(F.explode(F.array("start", origin, *[
         F.concat(origin, F.lit(p)) for p in CONTACT_PATHS_URL_FIRST])).alias("url"))
-    return write_table(fetch(urls), spark, "fetched_pages")
+    root = state_dir(spark, "fetch_pages", data_dir)
+    finished = posixpath.relpath(root, output_root(spark))
+    number = current_version(spark, finished)[0]
+    run = posixpath.join(root, f"run-{number + 1}")
+    responses = resumable_fetch(urls, run)
+    publish(spark, finished, [run], after=number)
+    publish(spark, "fetched_pages", [run])
+    return responses

@@ -8,7 +8,8 @@ injectable, so the job runs unchanged against a recorded crawl or a test double.
 
 Fetching is a side effect: Spark may rerun a task, so write the result once
 (``write_fetches``) and read the stored table afterwards, and keep
-speculative execution off for this job.
+speculative execution off for this job. ``streaming.fetching`` stores responses as they
+arrive and spreads the pages of one host over tasks.
 """
 
 from __future__ import annotations
@@ -42,23 +43,35 @@ def http_transport(url: str, timeout: float) -> tuple[int | None, str | None, st
         return e.code, e.geturl(), None
 
 
+def _next_slot(now: float, pause: float, lane: int, lanes: int) -> float:
+    """When the next time slot of ``lane`` starts; the slots of a host's lanes follow each other by ``pause``."""
+    return now + (lane * pause - now) % (lanes * pause)
+
+
 def _fetch_partition(transport: Transport, timeout: float, pause: float, frame_rows: int = 50):
     columns = ["request_url", "status", "final_url", "fetched_at", "html", "error"]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_call: dict[str, float] = {}
+        last_call: dict[tuple[str, int], float] = {}
+        silent: set[str] = set()
         out = []
-        for url, host in (row for f in frames for row in zip(f["url"], f["host"], strict=True)):
+        for url, host, lane, lanes in (row for f in frames for row in zip(f["url"], f["host"], f["lane"], f["lanes"], strict=True)):
             status = final = body = err = None
-            wait = last_call.get(host, 0.0) + pause - time.monotonic()
-            if wait > 0:
-                time.sleep(wait)
+            if lanes > 1 and pause and host not in silent:
+                start = _next_slot(max(time.time(), last_call.get((host, lane), 0.0) + pause / 2), pause, lane, lanes)
+                last_call[host, lane] = start
+                time.sleep(max(0.0, start - time.time()))
+            elif lanes == 1:
+                time.sleep(max(0.0, last_call.get((host, lane), 0.0) + pause - time.time()))
             try:
                 status, final, body = transport(url, timeout)
             except Exception as e:  # a failed request says nothing about the host's other pages
                 err = f"{type(e).__name__}: {e}"
+                silent.add(host)
             else:  # a host that gave no answer needs no pause
-                last_call[host] = time.monotonic()
+                silent.discard(host)
+                if lanes == 1:
+                    last_call[host, lane] = time.time()
             if status is not None and status >= 400:
                 body = None
             out.append((url, status, final, pd.Timestamp.now(tz="UTC"), body, err))
@@ -70,6 +83,17 @@ def _fetch_partition(transport: Transport, timeout: float, pause: float, frame_r
     return run
 
 
+def distinct_urls(urls: DataFrame, url_column: str = "url") -> DataFrame:
+    """Each URL once, with its host."""
+    return (urls.select(F.col(url_column).alias("url")).filter(F.col("url").isNotNull()).distinct()
+            .withColumn("host", F.lower(F.regexp_extract("url", r"//([^/?#]*)", 1))))
+
+
+def fetch_clustered(urls: DataFrame, transport: Transport, timeout: float, pause: float) -> DataFrame:
+    """Fetch rows of (url, host, lane, lanes), each lane of a host within one partition."""
+    return map_frames(urls, _fetch_partition(transport, timeout, pause), FETCH_SCHEMA)
+
+
 def fetch_pages(urls: DataFrame, transport: Transport = http_transport, timeout: float = 12.0,
                 pause: float = 0.2, url_column: str = "url", partitions: int | None = None) -> DataFrame:
     """Fetch each distinct URL once; one row per request in the crawl table schema.
@@ -77,14 +101,11 @@ def fetch_pages(urls: DataFrame, transport: Transport = http_transport, timeout:
     URLs are clustered by host (``repartition`` on the host, then sorted) so
     per-host pauses hold inside one task while different hosts run in parallel.
     """
-    distinct = (urls.select(F.col(url_column).alias("url")).filter(F.col("url").isNotNull())
-                .distinct()
-                .withColumn("host", F.lower(F.regexp_extract("url", r"//([^/?#]*)", 1))))
     # an explicit partition count keeps adaptive execution from merging the few, small
     # partitions into one task: fetch parallelism follows hosts, not bytes
     parts = partitions or urls.sparkSession.sparkContext.defaultParallelism * 4
-    clustered = distinct.repartition(parts, "host").sortWithinPartitions("host", "url")
-    return map_frames(clustered, _fetch_partition(transport, timeout, pause), FETCH_SCHEMA)
+    clustered = distinct_urls(urls, url_column).repartition(parts, "host").sortWithinPartitions("host", "url")
+    return fetch_clustered(clustered.withColumns({"lane": F.lit(0), "lanes": F.lit(1)}), transport, timeout, pause)
 
 
 def write_fetches(fetches: DataFrame, path: str) -> DataFrame:

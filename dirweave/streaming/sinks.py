@@ -36,15 +36,22 @@ def in_groups(df: DataFrame, size: int, order: str) -> tuple[DataFrame, int]:
     return numbered, 0 if last is None else last + 1
 
 
+def save_tasks(df: DataFrame, path: str) -> None:
+    """Add the rows of ``df`` to ``path``, those of each task as soon as it ends.
+
+    With this committer a task moves its one file into place itself, so what is done outlasts a job that
+    fails or is stopped.
+    """
+    df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
+
+
 def save_groups(df: DataFrame, groups: int, work: Callable[[DataFrame], DataFrame], path: str) -> None:
     """Do ``work`` on each group of ``df`` in a task of its own and add its rows to ``path`` when the task ends.
 
-    ``work`` must not shuffle. With this committer a task moves its one file into place itself, so
-    the groups that are done outlast a job that fails or is stopped.
+    ``work`` must not shuffle.
     """
     if groups:
-        (work(df.repartitionById(groups, F.col(GROUP))).drop(GROUP).write.mode("append")
-         .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
+        save_tasks(work(df.repartitionById(groups, F.col(GROUP))).drop(GROUP), path)
 
 
 def saved_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
