@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from dirweave.sources.fetch import FETCH_SCHEMA
+from dirweave.sources.fetch import FETCH_SCHEMA, fetch_pages
 from dirweave.streaming.fetching import resumable_fetch
 from dirweave.streaming.sinks import saved_rows
 
@@ -61,3 +61,32 @@ def test_tasks_that_share_a_host_keep_its_pause(spark, tmp_path):
 
 def test_no_urls(spark, tmp_path):
     assert resumable_fetch(spark.createDataFrame([], "url string"), str(tmp_path / "none")).count() == 0
+
+
+def test_hosts_without_an_answer_take_few_jobs(spark, tmp_path):
+    def dead(url, timeout):
+        if "alive" not in url:
+            raise OSError("no such host")
+        return 200, url, None
+
+    urls = [f"http://{host}.example/{i}" for host, n in (("gone", 400), ("alive", 6)) for i in range(n)]
+    table, path = spark.createDataFrame([(u,) for u in urls], "url string"), tmp_path / "responses"
+    spark.sparkContext.setJobGroup("dead-host", "")
+    got = resumable_fetch(table, str(path), dead, pause=0.01, lanes=2, urls_per_lane=2)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("dead-host"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rows = got.collect()
+    assert sorted(r["request_url"] for r in rows) == sorted(urls)
+    assert all((r["status"] is None) == ("gone" in r["request_url"]) for r in rows)
+    assert jobs < 50  # 100 turns, if they ran one by one
+
+
+def test_a_task_asks_several_hosts_at_once(spark, tmp_path):
+    def slow(url, timeout):
+        time.sleep(0.5)
+        return 200, url, None
+
+    table = spark.createDataFrame([(f"http://host{h}.example/",) for h in range(20)], "url string")
+    start = time.time()
+    assert fetch_pages(table, slow, partitions=1).count() == 20
+    assert time.time() - start < 8  # 10 s, if they were asked one by one
