@@ -82,11 +82,12 @@ def test_hosts_without_an_answer_take_few_jobs(spark, tmp_path):
 
 
 def test_a_task_asks_several_hosts_at_once(spark, tmp_path):
-    def slow(url, timeout):
+    def slow(url, timeout, note=made_up_web(tmp_path / "log")):
+        answer = note(url, timeout)
         time.sleep(0.5)
-        return 200, url, None
+        return answer
 
     table = spark.createDataFrame([(f"http://host{h}.example/",) for h in range(20)], "url string")
-    start = time.time()
-    assert fetch_pages(table, slow, partitions=1).count() == 20
-    assert time.time() - start < 8  # 10 s, if they were asked one by one
+    assert len(fetch_pages(table, slow, partitions=1).collect()) == 20
+    starts = [float(at) for at, _ in asked(tmp_path / "log")]
+    assert max(starts) - min(starts) < 5  # 9.5 s, if they were asked one by one
