@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,26 @@ def test_groups_that_were_saved_outlast_a_failed_job(spark, tmp_path):
     assert left % 20 == 0 and left <= 80
 
 
+def test_many_groups_share_a_task_and_are_saved_one_by_one(spark, tmp_path):
+    from dirweave.streaming.sinks import in_groups, save_batches, save_groups, saved_rows
+
+    numbered, groups = in_groups(spark.range(6000).withColumnRenamed("id", "ord"), 2, "ord")
+    save_groups(numbered, groups, lambda rows: rows, str(tmp_path / "out"), 2)
+    assert sorted(r["ord"] for r in saved_rows(spark, str(tmp_path / "out"), "ord long").collect()) == list(range(6000))
+    assert len(list((tmp_path / "out").glob("*.parquet"))) < 300
+    # a task that is stopped midway leaves what it has saved
+
+    def stopped():
+        yield pa.RecordBatch.from_pydict({"ord": [1, 2]})
+        yield pa.RecordBatch.from_pydict({"ord": [3]})
+        raise RuntimeError("stopped midway")
+
+    (tmp_path / "left").mkdir()
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        list(save_batches(stopped(), (tmp_path / "left").as_uri()))
+    assert sorted(r["ord"] for r in saved_rows(spark, str(tmp_path / "left"), "ord long").collect()) == [1, 2, 3]
+
+
 def test_open_data_export_from_json_or_csv(spark):
     from dirweave.sources.feed import read_open_data
     from dirweave.operators.feed import normalize_records
