@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirweave.config import LISTING_COLUMNS
+from dirweave.session import cut_lineage, ship_package
+from dirweave.sources.files import open_store
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -32,14 +34,30 @@ def read_listings(spark: SparkSession, path: str, order_column: str = "ord") ->
     return df.select(order_column, *LISTING_COLUMNS, *extra)
 
 
+def read_in_order(batches, files: list[str]):
+    """The rows of Parquet ``files``, one file after the other, a few thousand at a time."""
+    import pyarrow.parquet as pq
+
+    for _ in batches:
+        for file in files:
+            store, path = open_store(file)
+            with store.open_input_file(path) as source:
+                yield from pq.ParquetFile(source).iter_batches(batch_size=5000)
+
+
 def write_listings_csv(df: DataFrame, path: str, order_column: str = "ord") -> None:
     """Overwrite ``path`` with one headed CSV file in the fixed column order and ``ord`` order.
 
-    One file means one task, which sorts its rows itself and spills to disk if they are many.
-    Quotes inside values are doubled and fields with commas, quotes or line
+    The rows are sorted by many tasks and stored. One file means one task, which only copies the sorted rows,
+    so its memory doesn't grow with the table. Quotes inside values are doubled and fields with commas, quotes or line
     breaks are quoted.
     """
-    (df.repartition(1).sortWithinPartitions(order_column).select(*LISTING_COLUMNS)
+    spark = df.sparkSession
+    ship_package(spark)
+    # names of stored files follow the order of the tasks that sorted them
+    rows = cut_lineage(df.orderBy(order_column).select(*LISTING_COLUMNS), "sorted-listings")
+    files = sorted(rows.inputFiles())
+    (spark.range(0, 1, 1, 1).mapInArrow(lambda batches: read_in_order(batches, files), rows.schema)
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 

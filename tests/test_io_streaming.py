@@ -34,6 +34,22 @@ def test_csv_round_trip_keeps_text_and_order(spark):
     assert back[0]["zip"] == "07001" and back[1]["street"] == "Suite 3, 1 Main St"
 
 
+def test_the_task_that_writes_the_csv_file_sorts_nothing(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    def sorts_alone(*_):
+        raise AssertionError("one task would sort the whole table")
+
+    monkeypatch.setattr(DataFrame, "sortWithinPartitions", sorts_alone)
+    monkeypatch.setattr(type(spark.range(1)), "sortWithinPartitions", sorts_alone)
+    df = spark.range(20000).select(((F.col("id") * 7919) % 20000).alias("ord")).repartition(7)
+    for c in ("name", "street", "city", "state", "zip", "website", "phone", "source"):
+        df = df.withColumn(c, F.col("ord").cast("string") if c == "name" else F.lit(None).cast("string"))
+    write_listings_csv(df, str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.csv")
+    assert [line.split(",")[0] for line in file.read_text().splitlines()[1:]] == [str(i) for i in range(20000)]
+
+
 def test_fetch_pages_with_stand_in_transport(spark):
     # made-up responses standing in for the network
     def transport(url, timeout):
